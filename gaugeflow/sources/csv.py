@@ -17,11 +17,14 @@ NA = "NA"
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]'Z'"
 ISO_LOCAL = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
 ISO_DATE = "yyyy-MM-dd"
+# Codes such as an agency with a trailing blank are data; Spark's writer trims
+# them unless told not to.
+KEEP_BLANKS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def _writer_options(compression: str | None) -> dict[str, str]:
     opts = {"header": "true", "nullValue": NA, "timestampFormat": ISO_INSTANT,
-            "timestampNTZFormat": ISO_LOCAL, "dateFormat": ISO_DATE}
+            "timestampNTZFormat": ISO_LOCAL, "dateFormat": ISO_DATE, **KEEP_BLANKS}
     if compression:
         opts["compression"] = compression
     return opts
@@ -51,7 +54,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
              **options: str) -> DataFrame:
     """Read CSV with an explicit schema; ``NA`` and empty fields become NULL."""
     opts = {"header": "true", "nullValue": NA, "timestampFormat": ISO_INSTANT,
-            "timestampNTZFormat": ISO_LOCAL, "dateFormat": ISO_DATE, "mode": "PERMISSIVE"}
+            "timestampNTZFormat": ISO_LOCAL, "dateFormat": ISO_DATE, "mode": "PERMISSIVE",
+            **KEEP_BLANKS}
     opts.update(options)
     df = spark.read.schema(schema).options(**opts).csv(path)
     cols = []
