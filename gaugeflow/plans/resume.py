@@ -1,12 +1,21 @@
 """Station rollups that can be stopped and resumed without redoing finished work.
 
 Stations are split into ``n_buckets`` groups by a hash of the site code.
-Each group is one unit of work: its rollups are written with dynamic
-partition overwrite into ``data/bucket=<b>/grain=<g>``, and only then is a
-ledger entry listing the group's finished stations appended to ``_ledger``.
-A restart reads the ledger and skips finished groups; a group that was cut
-off before its ledger entry is simply overwritten.  Readers see a group only
-once it is in the ledger, so partial output is never visible.
+A first pass copies the readings once into ``staged/bucket=<b>``, a write
+with no shuffle, so each group later reads only its own folder instead of
+rescanning all readings; a ``_staged`` marker written after the copy lets a
+restart skip it.  Each group is then one unit of work: its rollups are
+written with dynamic partition overwrite into ``data/bucket=<b>/grain=<g>``,
+and only then is a ledger entry listing the group's finished stations
+appended to ``_ledger``.  A restart reads the ledger and skips finished
+groups; a group that was cut off before its ledger entry is simply
+overwritten.  Readers see a group only once it is in the ledger, so partial
+output is never visible.
+
+Total input read is two passes whatever the number of groups, so the groups
+can be made small (many groups) for fine-grained restarts.  A station that
+holds a large share of all readings makes its group large, but each group is
+an ordinary distributed aggregation, never one task.
 """
 
 from __future__ import annotations
@@ -15,6 +24,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from gaugeflow.operators.resample import station_rollups
@@ -28,6 +38,9 @@ DATA_SCHEMA = ("site_no STRING, bucket_start TIMESTAMP_NTZ, n_readings BIGINT, "
                "mean_temp DOUBLE, mean_discharge DOUBLE, mean_stage DOUBLE, "
                "bucket INT, grain STRING")
 LEDGER_SCHEMA = "bucket INT, site_no STRING"
+MARKER_SCHEMA = "n_buckets INT"
+STAGED_SCHEMA = T.StructType(tables.SCHEMAS["uv_readings"].fields
+                             + [T.StructField("bucket", T.IntegerType())])
 
 
 def station_bucket(n_buckets: int):
@@ -43,6 +56,28 @@ def finished_buckets(spark: SparkSession, out_dir: str) -> set[int]:
         return set()
 
 
+def staged_groups(spark: SparkSession, out_dir: str) -> int | None:
+    """Number of groups of a finished staging copy, or None if there is none."""
+    try:
+        return spark.read.schema(MARKER_SCHEMA).parquet(f"{out_dir}/_staged").first()[0]
+    except (AnalysisException, TypeError):
+        return None
+
+
+def stage_readings(spark: SparkSession, readings: DataFrame, out_dir: str,
+                   n_buckets: int) -> None:
+    """Copy the readings once into one folder per station group, then mark it."""
+    staged = staged_groups(spark, out_dir)
+    if staged == n_buckets:
+        return
+    if staged is not None:
+        raise ValueError(f"{out_dir} was staged with {staged} groups, not {n_buckets}")
+    (readings.withColumn("bucket", station_bucket(n_buckets))
+     .write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/staged"))
+    spark.createDataFrame([(n_buckets,)], MARKER_SCHEMA).write.mode("overwrite").parquet(
+        f"{out_dir}/_staged")
+
+
 def run_resumable_rollups(spark: SparkSession, readings: DataFrame, out_dir: str,
                           n_buckets: int = 8, max_buckets: int | None = None) -> int:
     """Process unfinished station groups; return how many were done in this run.
@@ -50,6 +85,8 @@ def run_resumable_rollups(spark: SparkSession, readings: DataFrame, out_dir: str
     ``max_buckets`` limits the groups done in this run (for incremental runs);
     the next run continues where this one stopped.
     """
+    stage_readings(spark, readings, out_dir, n_buckets)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{out_dir}/staged")
     done = finished_buckets(spark, out_dir)
     ran = 0
     for b in range(n_buckets):
@@ -57,7 +94,8 @@ def run_resumable_rollups(spark: SparkSession, readings: DataFrame, out_dir: str
             continue
         if max_buckets is not None and ran >= max_buckets:
             break
-        part = readings.where(station_bucket(n_buckets) == b)
+        # The bucket filter prunes to the group's staged folder.
+        part = staged.where(F.col("bucket") == b).drop("bucket")
         (station_rollups(part).withColumn("bucket", F.lit(b))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "grain").parquet(f"{out_dir}/data"))
