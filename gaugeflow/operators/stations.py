@@ -99,7 +99,9 @@ def select_daily_values(daily_values: DataFrame, parameter_codes: DataFrame,
                         parameter_cd: str = "00060", stat_cd: str = "00003") -> DataFrame:
     """Published daily values of chosen gauges and parameter, labelled, repeats once.
 
-    The parameter catalogue is a fixed list of a few codes, so it is broadcast.
+    The parameter catalogue is small, but nothing bounds it, so the join is
+    left to the adaptive planner: it broadcasts the catalogue only when its
+    measured size is under the broadcast threshold.
     """
     rows = daily_values.where((F.col("parameter_cd") == parameter_cd)
                               & (F.col("stat_cd") == stat_cd))
@@ -107,7 +109,7 @@ def select_daily_values(daily_values: DataFrame, parameter_codes: DataFrame,
         rows = rows.where(F.col("site_no").isin(list(site_codes)))
     labels = parameter_codes.select("parameter_cd", F.col("short_label").alias("label"))
     return (rows.distinct()
-            .join(F.broadcast(labels), "parameter_cd", "left")
+            .join(labels, "parameter_cd", "left")
             .select("site_no", "agency_cd", "obs_date",
                     water_year("obs_date").alias("water_year"), "label", "value", "value_cd"))
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.calendar import water_calendar
 from gaugeflow.operators import annual, events, quality, resample, stations
 from gaugeflow.operators.inundation import (DEFAULT_CREST, DEFAULT_TAIL_FLOW,
-                                            INUNDATION_COLUMNS, inundation_table, run_length)
+                                            INUNDATION_COLUMNS, inundation_counter,
+                                            inundation_table, run_length)
 from gaugeflow.operators.weir import (DEFAULT_FILL, STAGE_COLUMNS, FLOW_COLUMNS,
                                       daily_max_stage as daily_max_stage_op, daily_flow,
                                       tag_bypass_flow, tag_weir_stage)
@@ -216,10 +217,23 @@ def flood_peaks(spark: SparkSession, data_dir: str, skip_nulls: bool = False,
 def annual_summary_rows(spark: SparkSession, data_dir: str, crest: float = DEFAULT_CREST,
                         tail_flow: float = DEFAULT_TAIL_FLOW, fill: float = DEFAULT_FILL,
                         count_first_event: bool = False) -> DataFrame:
-    """Per weir and water year: inundated days, timing, peak day and event count."""
-    daily = daily_inundation(spark, data_dir, crest, tail_flow, fill)
+    """Per weir and water year: inundated days, timing, peak day and event count.
+
+    The summary needs the daily stage twice (for the inundation table and for
+    the event count) and the inundation table twice (for the inundated days
+    and for the peaks).  Both are written once to the shared folder and read
+    back, so the raw stage lines are scanned once, and a lost executor costs
+    only the stage that read from these tables.
+    """
+    prepare(spark)
+    stage_days = write_and_reload(
+        spark, daily_max_stage_op(stage_readings(spark, data_dir), fill), "daily_stage")
+    joined = join_flow_stage(daily_flow(flow_rows(spark, data_dir)), stage_days, fill)
+    daily = write_and_reload(
+        spark, inundation_counter(joined, crest, tail_flow).select(*INUNDATION_COLUMNS),
+        "inundation_days")
     peaks = annual.flood_peaks(daily)
-    over = events.overtopping_days(daily_stage(spark, data_dir, fill), crest)
+    over = events.overtopping_days(stage_days, crest)
     counts = events.overtopping_event_count(over, count_first_event)
     return annual.annual_flood_summary(daily, peaks, counts)
 
