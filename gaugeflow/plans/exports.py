@@ -30,27 +30,47 @@ def iso_utc_text(c: str):
     return F.when(micros % 1_000_000 == 0, whole).otherwise(frac)
 
 
-MONTHLY_CSV_SCHEMA = T.StructType([
-    T.StructField("date_time", T.StringType()),
-    T.StructField("mean_temp", T.DoubleType()),
-    T.StructField("mean_discharge", T.DoubleType()),
-    T.StructField("mean_stage", T.DoubleType()),
-])
+MEANS_COLUMNS = ["mean_temp", "mean_discharge", "mean_stage"]
 
 
-def write_monthly_means_csv(monthly: DataFrame, out_dir: str) -> str:
-    """One CSV per station (folder ``site_no=<code>``) of monthly means in month order."""
-    rows = (monthly
-            .select("site_no", iso_utc_text("month_start").alias("date_time"),
-                    "mean_temp", "mean_discharge", "mean_stage")
+def _means_schema(time_col: str, time_type: T.DataType = T.StringType()) -> T.StructType:
+    return T.StructType([T.StructField(time_col, time_type)]
+                        + [T.StructField(c, T.DoubleType()) for c in MEANS_COLUMNS])
+
+
+MONTHLY_CSV_SCHEMA = _means_schema("date_time")
+HOURLY_CSV_SCHEMA = _means_schema("date_time")
+DAILY_CSV_SCHEMA = _means_schema("date", T.DateType())
+
+
+def write_station_means_csv(means: DataFrame, time_text, time_col: str, out_dir: str) -> str:
+    """One CSV per station (folder ``site_no=<code>``) of means in time order.
+
+    ``time_text`` is the column expression written as the file's first
+    column, ``time_col``.  A station's rows are bounded by the calendar (one
+    per hour, day or month of its record), whatever the number of raw
+    readings behind them, so each station's rows go through one task and
+    make exactly one file.
+    """
+    rows = (means
+            .select("site_no", time_text.alias(time_col), *MEANS_COLUMNS)
             .repartition("site_no")
-            .sortWithinPartitions("site_no", "date_time"))
+            .sortWithinPartitions("site_no", time_col))
     return write_csv(rows, out_dir, partition_by=["site_no"])
 
 
+def read_station_means_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    full = T.StructType(schema.fields + [T.StructField("site_no", T.StringType())])
+    return read_csv(spark, path, full).select("site_no", *schema.fieldNames())
+
+
+def write_monthly_means_csv(monthly: DataFrame, out_dir: str) -> str:
+    """One CSV per station of monthly means, month starts as ISO UTC text."""
+    return write_station_means_csv(monthly, iso_utc_text("month_start"), "date_time", out_dir)
+
+
 def read_monthly_means_csv(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(MONTHLY_CSV_SCHEMA.fields + [T.StructField("site_no", T.StringType())])
-    return read_csv(spark, path, schema).select("site_no", *MONTHLY_CSV_SCHEMA.fieldNames())
+    return read_station_means_csv(spark, path, MONTHLY_CSV_SCHEMA)
 
 
 def export_monthly_means_csv(spark: SparkSession, data_dir: str,
@@ -63,6 +83,30 @@ def export_monthly_means_csv(spark: SparkSession, data_dir: str,
     return read_monthly_means_csv(spark, out)
 
 
+def export_hourly_means_csv(spark: SparkSession, data_dir: str,
+                            out_dir: str | None = None) -> DataFrame:
+    """Write each station's hourly means as CSV and return the files' rows.
+
+    Hour starts are ISO UTC text (``YYYY-MM-DDTHH:00:00Z``); a mean is ``NA``
+    when any reading of the hour lacks the measure.
+    """
+    prepare(spark)
+    out = out_dir or new_run_dir(spark, "hourly_means_csv")
+    hourly = resample.resample(tables.uv_readings(spark, data_dir), "hour")
+    write_station_means_csv(hourly, iso_utc_text("hour_start"), "date_time", out)
+    return read_station_means_csv(spark, out, HOURLY_CSV_SCHEMA)
+
+
+def export_daily_means_csv(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Write each station's daily means as CSV (UTC days as ``YYYY-MM-DD``)."""
+    prepare(spark)
+    out = out_dir or new_run_dir(spark, "daily_means_csv")
+    daily = resample.resample(tables.uv_readings(spark, data_dir), "day")
+    write_station_means_csv(daily, F.col("day"), "date", out)
+    return read_station_means_csv(spark, out, DAILY_CSV_SCHEMA)
+
+
 def raw_export_schema() -> T.StructType:
     fields = []
     for f in tables.SCHEMAS["uv_readings"].fields:

@@ -58,3 +58,30 @@ def test_numbered_export(spark, tmp_path):
     assert len(glob.glob(f"{path}/*.csv")) == 1
     back = [tuple(r) for r in read_csv(spark, path, schema).collect()]
     assert back == [(1, "W1", 1998), (2, "W1", 2001), (3, "W2", 1999)]
+
+
+def test_station_means_one_file_per_station_in_time_order(spark, tmp_path):
+    from gaugeflow.operators.resample import resample
+    from gaugeflow.plans.exports import HOURLY_CSV_SCHEMA, iso_utc_text, \
+        read_station_means_csv, write_station_means_csv
+    base = datetime.datetime(2012, 3, 1, tzinfo=UTC)
+    rows = []
+    for i in range(200):
+        ts = base + datetime.timedelta(minutes=37 * (199 - i))
+        temp = None if i % 17 == 0 else float(i)
+        rows.append(("06000001" if i % 3 else "11999017", "HYDS", ts, "UTC", temp,
+                     "A", float(i), "P", None, None, None, None))
+    df = spark.createDataFrame(rows, SCHEMAS["uv_readings"]).repartition(5)
+    hourly = resample(df, "hour")
+    out = write_station_means_csv(hourly, iso_utc_text("hour_start"), "date_time",
+                                  str(tmp_path / "hourly"))
+    for site in ("06000001", "11999017"):
+        files = glob.glob(f"{out}/site_no={site}/*.csv")
+        assert len(files) == 1
+        lines = open(files[0]).read().splitlines()
+        assert lines[0] == "date_time,mean_temp,mean_discharge,mean_stage"
+        times = [line.split(",")[0] for line in lines[1:]]
+        assert times == sorted(times) and len(times) == len(set(times))
+        assert all(line.endswith(",NA") for line in lines[1:])
+    back = read_station_means_csv(spark, out, HOURLY_CSV_SCHEMA)
+    assert back.count() == hourly.count()
