@@ -55,8 +55,10 @@ def build_session(app_name: str = "gaugeflow", master: str | None = None,
 
     Adaptive execution re-plans joins from measured sizes (broadcasting only
     sides that turn out small), coalesces small shuffle partitions and splits
-    skewed ones.  On a cluster leave ``master`` unset and size
-    ``shuffle_partitions`` to the data (about 128 MB of shuffle per task).
+    skewed ones.  Streaming state (one row per station-day, one series per
+    weir) lives in RocksDB, off the JVM heap.  On a cluster leave ``master``
+    unset and size ``shuffle_partitions`` to the data (about 128 MB of shuffle
+    per task).
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -67,6 +69,8 @@ def build_session(app_name: str = "gaugeflow", master: str | None = None,
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.ui.enabled", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
