@@ -1,11 +1,16 @@
 """Parsing of the time text found in logger exports and daily tables.
 
-Parsing is done with a strict pattern match followed by
-``try_make_timestamp_ntz``: text that does not have the expected shape, or
-that names an impossible clock time such as 2/30 or hour 24, becomes NULL
-instead of failing the job (Spark 4 runs in ANSI mode) and instead of being
-silently rolled over to another day.  The result is a zone-less timestamp, so
-the session time zone never shifts a logger's clock.
+A strict shape check (one regular expression) decides whether text is a time
+at all; the digits are then moved into ISO order with one regular-expression
+replacement and handed to Spark's own text-to-timestamp cast with ``try_cast``.
+That cast checks the calendar and the clock, so an impossible date such as
+2/30 or a clock time such as hour 24 becomes NULL instead of failing the job
+(Spark 4 runs in ANSI mode) and instead of being rolled over to another day.
+
+The result is a zone-less timestamp: the cast to ``timestamp_ntz`` never
+consults the session time zone, so a logger's clock time is never shifted.
+Each row costs two regular-expression passes, which matters because the
+optimizer copies a parsed column into every filter pushed below it.
 """
 
 from __future__ import annotations
@@ -15,12 +20,14 @@ from pyspark.sql import functions as F
 
 # month/day/year hour:minute:second, as written by the weir loggers.
 WEIR_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
+# The same fields in the order Spark's cast reads them.
+WEIR_TIME_AS_ISO = "$3-$1-$2 $4:$5:$6"
 # year-month-day, as written in the daily flow table.
 FLOW_DAY_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
+def _trimmed(text: Column | str) -> Column:
+    return F.trim(F.col(text) if isinstance(text, str) else text)
 
 
 def parse_mdy_hms(text: Column | str) -> Column:
@@ -29,24 +36,15 @@ def parse_mdy_hms(text: Column | str) -> Column:
     Blanks around the text are ignored.  Hours run 0 to 23, minutes and
     seconds 0 to 59.
     """
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
-    ok = t.rlike(WEIR_TIME_PATTERN)
-    p = WEIR_TIME_PATTERN
-    stamp = F.try_make_timestamp_ntz(
-        _part(t, p, 3), _part(t, p, 1), _part(t, p, 2),
-        _part(t, p, 4), _part(t, p, 5), _part(t, p, 6))
-    # make_timestamp accepts second 60 as a roll-over; the text form does not.
-    valid_clock = (_part(t, p, 5) <= 59) & (_part(t, p, 6) <= 59)
-    return F.when(ok & valid_clock, stamp)
+    t = _trimmed(text)
+    iso = F.regexp_replace(t, WEIR_TIME_PATTERN, WEIR_TIME_AS_ISO)
+    return F.when(t.rlike(WEIR_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
 
 
 def parse_ymd(text: Column | str) -> Column:
     """``YYYY-M-D`` text to DATE; anything else, or an impossible day, to NULL."""
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
-    p = FLOW_DAY_PATTERN
-    stamp = F.try_make_timestamp_ntz(_part(t, p, 1), _part(t, p, 2), _part(t, p, 3),
-                                     F.lit(0), F.lit(0), F.lit(0))
-    return F.when(t.rlike(p), stamp.cast("date"))
+    t = _trimmed(text)
+    return F.when(t.rlike(FLOW_DAY_PATTERN), t.try_cast("date"))
 
 
 def nan_to_null(c: Column | str) -> Column:

@@ -2,9 +2,16 @@
 
 The landed table is Parquet partitioned by water year.  Landing replaces the
 table (a re-run never doubles it).  A merge rewrites only the water years a
-delivery touches: the merged rows are checkpointed to the shared checkpoint
-folder first, so the overwrite never reads the files it replaces, and then
-written with dynamic partition overwrite.
+delivery touches: the merged rows are first written once as a staging table
+in the shared checkpoint folder, so the overwrite never reads the files it
+replaces (and a lost executor never recomputes the merge), and then written
+with dynamic partition overwrite.
+
+Both writes go through a rebalance on the water year: adaptive execution
+then packs each year into tasks of the advisory partition size, splitting a
+year that holds a large share of the rows over many tasks and merging small
+ones, so the table gets a few right-sized files per year instead of one small
+file per task and year.
 """
 
 from __future__ import annotations
@@ -14,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gaugeflow.functions.calendar import utc_clock, water_year
-from gaugeflow.plans.common import prepare
-from gaugeflow.session import new_run_dir, shared_root
+from gaugeflow.plans.common import prepare, write_and_reload
+from gaugeflow.session import new_run_dir
 from gaugeflow.sources import tables
 from gaugeflow.sources.tables import READING_CODES, qualifier_column
 
@@ -37,7 +44,7 @@ def land_readings(readings: DataFrame, out_dir: str) -> tuple[str, str]:
     quarantine = f"{out_dir}/rejected"
     ok = F.col("site_no").isNotNull() & F.col("date_time").isNotNull()
     tagged = readings.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    (with_water_year(tagged.where("_ok").drop("_ok"))
+    (with_water_year(tagged.where("_ok").drop("_ok")).hint("rebalance", "water_year")
      .write.mode("overwrite").partitionBy("water_year").parquet(table))
     tagged.where(~F.col("_ok")).drop("_ok").write.mode("overwrite").parquet(quarantine)
     return table, quarantine
@@ -81,9 +88,10 @@ def merge_readings(landed: DataFrame, delivery: DataFrame) -> DataFrame:
 
 def upsert_readings(spark: SparkSession, table: str, delivery: DataFrame) -> str:
     """Merge a delivery into the landed table in place, one water year at a time."""
-    shared_root(spark)
-    merged = merge_readings(read_landed(spark, table), delivery).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    merged = write_and_reload(spark, merge_readings(read_landed(spark, table), delivery),
+                              "upsert_staging")
+    (merged.hint("rebalance", "water_year")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("water_year").parquet(table))
     return table
 

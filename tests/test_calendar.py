@@ -28,21 +28,38 @@ def test_logger_time_text(spark):
     # Made-up logger lines, including the kinds of broken text loggers write.
     texts = ["1/5/1996 13:00:00", " 12/31/2020 0:00:00 ", "2/29/1996 1:00:00",
              "2/30/1996 1:00:00", "2/29/1997 1:00:00", "3/1/1996", "", None, "#VALUE!",
-             "1/1/1996 24:00:00", "1/1/1996 1:60:00", "1/1/1996 1:00:60", "13/1/1996 1:00:00"]
+             "1/1/1996 24:00:00", "1/1/1996 1:60:00", "1/1/1996 1:00:60", "13/1/1996 1:00:00",
+             "001/5/1996 1:00:00", "1/5/96 1:00:00", "1/5/1996 1:0:00", "1/5/1996T1:00:00",
+             "01/05/1996 01:02:03"]
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r.ts for r in df.select(parse_mdy_hms("t").alias("ts")).collect()]
-    assert got == [datetime.datetime(1996, 1, 5, 13), datetime.datetime(2020, 12, 31),
-                   datetime.datetime(1996, 2, 29, 1)] + [None] * 10
+    assert got == ([datetime.datetime(1996, 1, 5, 13), datetime.datetime(2020, 12, 31),
+                    datetime.datetime(1996, 2, 29, 1)] + [None] * 14
+                   + [datetime.datetime(1996, 1, 5, 1, 2, 3)])
 
 
 def test_flow_day_text(spark):
-    texts = ["1996-10-01", "2000-02-29", "1999-02-29", "1996-13-01", "10/1/1996", "", None]
+    texts = ["1996-10-01", "2000-02-29", " 1996-1-5 ", "1999-02-29", "1996-13-01", "10/1/1996",
+             "", None, "1996-10", "1996-10-01 00:00", "19961-10-01"]
     df = spark.createDataFrame([(t,) for t in texts], "t STRING")
     got = [r.d for r in df.select(parse_ymd("t").alias("d")).collect()]
-    assert got == [datetime.date(1996, 10, 1), datetime.date(2000, 2, 29)] + [None] * 5
+    assert got == [datetime.date(1996, 10, 1), datetime.date(2000, 2, 29),
+                   datetime.date(1996, 1, 5)] + [None] * 8
 
 
 def test_parsed_times_are_zone_less(spark):
     df = spark.createDataFrame([("7/1/2000 12:00:00",)], "t STRING")
     assert dict(df.select(parse_mdy_hms("t").alias("ts")).dtypes)["ts"] == "timestamp_ntz"
     assert df.select(F.hour(parse_mdy_hms("t"))).first()[0] == 12
+
+
+def test_clock_times_ignore_the_session_zone(spark):
+    # 2:30 on this day does not exist in Pacific time; a logger clock still reads it.
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("3/10/2019 2:30:00",)], "t STRING")
+        got = df.select(parse_mdy_hms("t").alias("ts")).first().ts
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == datetime.datetime(2019, 3, 10, 2, 30)
