@@ -123,20 +123,43 @@ def missing_months_report(readings: DataFrame) -> DataFrame:
                       "left_anti")
 
 
-def duplicate_reading_keys(readings: DataFrame) -> DataFrame:
+READING_KEY = ("site_no", "date_time")
+
+
+def repeated_reading_keys(readings: DataFrame) -> DataFrame:
+    """Station instants with two or more rows, and how many.
+
+    Only the two key columns are shuffled, after a map-side partial count, so
+    this pass costs a small fraction of moving the full readings.
+    """
+    return (readings.groupBy(*READING_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
+            .where(F.col("n_rows") >= 2))
+
+
+def duplicate_reading_keys(readings: DataFrame, repeated: DataFrame | None = None,
+                           broadcast_keys: bool = False) -> DataFrame:
     """Station instants delivered more than once, and how many distinct versions.
 
-    Rows are shuffled once on (station, instant); grouping by the full row and
-    then by the key both reuse that partitioning.  Grouping treats NULLs as
-    equal and compares text exactly.
+    The full rows of repeated keys only (``repeated``, from
+    :func:`repeated_reading_keys`) are brought together: with
+    ``broadcast_keys`` the key list is broadcast and the readings are never
+    shuffled; otherwise the semi join shuffles them once.  The versions are
+    then counted on those rows, shuffled once on (station, instant), with both
+    groupings reusing that partitioning.  Grouping treats NULLs as equal and
+    compares text exactly.
     """
     cols = readings.columns
-    by_key = readings.repartition("site_no", "date_time")
-    versions = by_key.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return (versions.groupBy("site_no", "date_time")
+    if repeated is None:
+        repeated = repeated_reading_keys(readings)
+    keys = repeated.select(*(F.col(k).alias(f"_k_{k}") for k in READING_KEY))
+    if broadcast_keys:
+        keys = F.broadcast(keys)
+    match = [readings[k].eqNullSafe(keys[f"_k_{k}"]) for k in READING_KEY]
+    rows = readings.join(keys, match, "left_semi").repartition(*READING_KEY)
+    versions = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    return (versions.groupBy(*READING_KEY)
             .agg(F.sum("_n").cast("long").alias("n_rows"),
                  F.count(F.lit(1)).alias("n_versions"))
-            .where(F.col("n_rows") >= 2)
             .withColumn("is_revision", F.col("n_versions") > 1))
 
 

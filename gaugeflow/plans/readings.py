@@ -81,8 +81,23 @@ def missing_months_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_months_report(readings(spark, data_dir))
 
 
-def duplicate_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.duplicate_reading_keys(readings(spark, data_dir))
+# Largest number of repeated station instants whose key list is broadcast
+# (two columns, a few ten bytes per key); beyond it the semi join shuffles.
+BROADCAST_KEY_LIMIT = 2_000_000
+
+
+def duplicate_reading_keys(spark: SparkSession, data_dir: str,
+                           broadcast_key_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+    """Station instants delivered more than once, telling repeats from revisions.
+
+    The repeated keys are found first on the key columns alone and written to
+    the shared folder; their measured count decides whether the key list is
+    broadcast, so the full readings are shuffled only when repeats are common.
+    """
+    r = readings(spark, data_dir)
+    repeated = write_and_reload(spark, quality.repeated_reading_keys(r), "repeated_reading_keys")
+    small = repeated.count() <= broadcast_key_limit
+    return quality.duplicate_reading_keys(r, repeated, broadcast_keys=small)
 
 
 def reading_qualifier_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import datetime
 import random
 
 from gaugeflow.operators.columns import clean_names, snake_case
-from gaugeflow.operators.quality import column_profile_approx
+from gaugeflow.operators.quality import column_profile_approx, duplicate_reading_keys
 from gaugeflow.operators.stations import readings_preview
 from gaugeflow.sources.tables import SCHEMAS
 
@@ -70,3 +70,23 @@ def test_snake_case_names():
     assert snake_case("1st value") == "x1st_value"
     assert clean_names(["Flow", "flow", "FLOW", "flow_2"]) == ["flow", "flow_2", "flow_3",
                                                               "flow_2_2"]
+
+
+def test_duplicate_keys_both_join_paths_match_brute_force(spark):
+    rng = random.Random(7)
+    t0 = datetime.datetime(2020, 1, 1, tzinfo=UTC)
+    rows = readings(rng, "S1", 40, t0) + readings(rng, "S2", 30, t0)
+    rows += rows[3:9]                                    # plain repeats
+    rows += [rows[10][:6] + (999.0,) + rows[10][7:]]     # a revised value
+    rows += [rows[12][:7] + ("a",) + rows[12][8:]]       # qualifier differing only in case
+    rows += [(None, "HYDS", t0, "UTC") + (None,) * 8] * 2  # repeated row without site
+    rows += [("S3", "HYDS", t0, "UTC") + (None,) * 8]
+    df = spark.createDataFrame(rows, SCHEMAS["uv_readings"])
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[0], r[2]), []).append(r)
+    want = {k: (len(v), len(set(v)), len(set(v)) > 1) for k, v in groups.items() if len(v) >= 2}
+    for broadcast in (True, False):
+        got = {(r.site_no, r.date_time.replace(tzinfo=UTC)): (r.n_rows, r.n_versions, r.is_revision)
+               for r in duplicate_reading_keys(df, broadcast_keys=broadcast).collect()}
+        assert got == want
