@@ -1,7 +1,11 @@
 """Keep the daily inundation table current while stage and flow rows stream in.
 
-Both raw tables are parsed and unioned into one stream of weir-day values;
-``applyInPandasWithState`` keyed by weir keeps each weir's daily series in
+Both raw tables are parsed and unioned into one stream of weir-day values.
+Before the shuffle to the stateful step, each input partition is reduced to
+one row per weir, day and kind (a stateless ``mapInPandas``, the streaming
+counterpart of a map-side partial aggregate), so a weir that delivers a large
+share of all raw lines sends at most one row per day and partition to its
+task.  ``applyInPandasWithState`` keyed by weir keeps each weir's daily series in
 the checkpointed state store: per day the maximum stage, whether bypass flow
 has the day and its maximum flow.  The series grows by one row per calendar
 day, so a weir's state stays a few ten thousand values however many raw lines
@@ -56,6 +60,23 @@ def weir_day_values(stage_raw: DataFrame, flow_raw: DataFrame) -> DataFrame:
     return stage.unionByName(flow)
 
 
+def _reduce_to_days(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Largest value per weir, day and kind within one Arrow batch.
+
+    A day whose values are all missing keeps one row with a missing value, so
+    a flow row without a flow still marks its day as a flow day.
+    """
+    for pdf in batches:
+        if len(pdf):
+            yield pdf.groupby(["site_no", "day", "kind"], as_index=False, dropna=False,
+                              sort=False)["value"].max()
+
+
+def reduce_to_days(values: DataFrame) -> DataFrame:
+    """Weir-day values reduced within each partition before any shuffle."""
+    return values.mapInPandas(_reduce_to_days, EVENT_SCHEMA)
+
+
 def counter_arrays(stage: np.ndarray, flow: np.ndarray, crest: float, tail_flow: float):
     """``run`` and ``inund_days`` of a weir's ordered flow days (closed form)."""
     n = len(stage)
@@ -73,9 +94,13 @@ def counter_arrays(stage: np.ndarray, flow: np.ndarray, crest: float, tail_flow:
 def _updater(crest: float, tail_flow: float, fill: float):
     def update(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         site = key[0]
-        new = pd.concat(list(batches), ignore_index=True)
-        new_days = (pd.to_datetime(new["day"]).values.astype("datetime64[D]") - EPOCH).astype(int)
-        new = new.assign(d=new_days)
+        # Fold every Arrow batch to day maxima as it arrives.
+        folded = [b.assign(d=(pd.to_datetime(b["day"]).values.astype("datetime64[D]")
+                              - EPOCH).astype(int))
+                  .groupby(["d", "kind"], as_index=False, sort=False)["value"].max()
+                  for b in batches]
+        new = pd.concat(folded, ignore_index=True)
+        new_days = new["d"].to_numpy()
         if state.exists:
             days, has_flow, flow, stage = state.get
             series = pd.DataFrame({"has_flow": np.asarray(has_flow, dtype=bool),
@@ -116,7 +141,7 @@ def _updater(crest: float, tail_flow: float, fill: float):
 def inundation_updates(values: DataFrame, crest: float = DEFAULT_CREST,
                        tail_flow: float = DEFAULT_TAIL_FLOW, fill: float = DEFAULT_FILL) -> DataFrame:
     """Stream of recomputed daily rows from a stream of weir-day values."""
-    return values.groupBy("site_no").applyInPandasWithState(
+    return reduce_to_days(values).groupBy("site_no").applyInPandasWithState(
         _updater(crest, tail_flow, fill), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
         GroupStateTimeout.NoTimeout)
 
