@@ -4,8 +4,10 @@ Weir loggers export one CSV per archive, with a few preamble lines before the
 header and some unnamed columns.  Spark's CSV reader cannot open zip archives,
 so archives are listed with the ``binaryFile`` source and each task unzips
 its archives and splits them into text fields with pandas' C parser; types
-are then cast in the JVM.  A task holds one archive at a time, so memory is
-bounded by the largest archive, not by the number of archives.
+are then cast in the JVM.  Spark packs archives into tasks by file size up to
+``spark.sql.files.maxPartitionBytes``, and each archive member is parsed and
+handed back in chunks of ``CHUNK_LINES`` lines, so a task's memory is bounded
+by that packing size and one member's text, never by the number of archives.
 """
 
 from __future__ import annotations
@@ -26,7 +28,11 @@ from pyspark.sql import types as T
 # workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def _unzip_rows(skip_lines: int, n_columns: int, encoding: str):
+# Lines per parsed chunk handed back to Spark.
+CHUNK_LINES = 100_000
+
+
+def _unzip_rows(skip_lines: int, n_columns: int, encoding: str, chunk_lines: int):
     names = [f"c{i}" for i in range(n_columns)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -38,19 +44,23 @@ def _unzip_rows(skip_lines: int, n_columns: int, encoding: str):
                             continue
                         text = archive.read(member).decode(encoding)
                         # The C parser keeps quoted line breaks inside a field.
-                        frame = pd.read_csv(io.StringIO(text), skiprows=skip_lines, header=0,
-                                            names=names, usecols=range(n_columns), dtype=str,
-                                            keep_default_na=False, skip_blank_lines=True,
-                                            index_col=False)
-                        frame.insert(0, "line_no", range(1, len(frame) + 1))
-                        frame.insert(0, "member", member)
-                        frame.insert(0, "path", path)
-                        yield frame
+                        chunks = pd.read_csv(io.StringIO(text), skiprows=skip_lines, header=0,
+                                             names=names, usecols=range(n_columns), dtype=str,
+                                             keep_default_na=False, skip_blank_lines=True,
+                                             index_col=False, chunksize=chunk_lines)
+                        first = 1
+                        for frame in chunks:
+                            frame.insert(0, "line_no", range(first, first + len(frame)))
+                            frame.insert(0, "member", member)
+                            frame.insert(0, "path", path)
+                            first += len(frame)
+                            yield frame
     return run
 
 
 def scan_zipped_csv(spark: SparkSession, path_glob: str, columns: T.StructType,
-                    skip_lines: int = 0, encoding: str = "utf-8") -> DataFrame:
+                    skip_lines: int = 0, encoding: str = "utf-8",
+                    chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Rows of every CSV inside the zip archives matching ``path_glob``.
 
     ``columns`` gives names and types by position, so unnamed columns in the
@@ -65,7 +75,7 @@ def scan_zipped_csv(spark: SparkSession, path_glob: str, columns: T.StructType,
          T.StructField("line_no", T.LongType())]
         + [T.StructField(f"c{i}", T.StringType()) for i in range(n)])
     files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
-    rows = files.mapInPandas(_unzip_rows(skip_lines, n, encoding), raw_schema)
+    rows = files.mapInPandas(_unzip_rows(skip_lines, n, encoding, chunk_lines), raw_schema)
     typed = []
     for i, f in enumerate(columns.fields):
         text = F.when(F.col(f"c{i}") != "", F.col(f"c{i}"))
