@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gaugeflow.operators import resample
+from gaugeflow.operators import resample, stations
 from gaugeflow.plans.common import prepare
 from gaugeflow.session import new_run_dir
 from gaugeflow.sources import tables
@@ -143,6 +143,42 @@ def export_raw_readings_gzip(spark: SparkSession, data_dir: str,
     return read_raw_readings_csv(spark, out)
 
 
+CLEAN_CSV_SCHEMA = T.StructType([
+    T.StructField("site_no", T.StringType()), T.StructField("agency_cd", T.StringType()),
+    T.StructField("date_time", T.TimestampNTZType()), T.StructField("water_year", T.IntegerType()),
+    T.StructField("wtemp_inst", T.DoubleType()), T.StructField("wtemp_inst_cd", T.StringType()),
+    T.StructField("flow_inst", T.DoubleType()), T.StructField("flow_inst_cd", T.StringType()),
+    T.StructField("gh_inst", T.DoubleType()), T.StructField("gh_inst_cd", T.StringType()),
+])
+
+
+def write_clean_readings_gzip(clean: DataFrame, out_dir: str) -> str:
+    """Gzip CSV of the labelled readings, one folder per station, in time order.
+
+    UTC clock times are written as ISO text without a zone suffix.  Range
+    partitioning on (station, time) splits a busy station over several tasks
+    and files, each in time order.
+    """
+    rows = (clean.repartitionByRange("site_no", "date_time")
+            .sortWithinPartitions("site_no", "date_time")
+            .withColumn("station", F.col("site_no")))
+    return write_csv(rows, out_dir, partition_by=["station"], compression="gzip")
+
+
+def export_clean_readings_gzip(spark: SparkSession, data_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """Write the labelled per-reading table as per-station gzip CSV; return the files' rows.
+
+    Missing values are written as ``NA``; reading back, ``NA`` and empty
+    fields are missing.
+    """
+    prepare(spark)
+    out = out_dir or new_run_dir(spark, "clean_readings_csv")
+    write_clean_readings_gzip(stations.clean_station_readings(tables.uv_readings(spark, data_dir)),
+                              out)
+    return read_csv(spark, out, CLEAN_CSV_SCHEMA).select(*CLEAN_CSV_SCHEMA.fieldNames())
+
+
 def read_csv_with_na(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Round trip of the published daily values through a CSV export.
 

@@ -31,7 +31,7 @@ from gaugeflow.operators.inundation import join_flow_stage
 from gaugeflow.plans.common import flow_rows, prepare, stage_readings, write_and_reload
 from gaugeflow.session import new_run_dir
 from gaugeflow.sources import tables
-from gaugeflow.sources.csv import write_numbered_csv
+from gaugeflow.sources.csv import read_csv, write_csv, write_numbered_csv
 
 log = logging.getLogger(__name__)
 
@@ -126,6 +126,27 @@ def inundation_days(spark: SparkSession, data_dir: str, crest: float = DEFAULT_C
     return write_and_reload(spark, daily, "inundation_days", out_dir)
 
 
+INUNDATION_CSV_SCHEMA_DDL = ("site_no STRING, day DATE, flow DOUBLE, stage DOUBLE, run BIGINT, "
+                             "inund_days BIGINT, inundation INT")
+
+
+def export_inundation_days_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                               **params) -> DataFrame:
+    """Write the daily inundation table as CSV for analysts and return the files' rows.
+
+    Header, days as ``YYYY-MM-DD`` and ``NA`` for a missing flow.  Rows are
+    range partitioned on weir and day, so the part files read in order give
+    the table in weir and day order, and a weir with a long record is split
+    over several tasks instead of one.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+    path = out_dir or new_run_dir(spark, "inundation_days_csv")
+    daily = daily_inundation(spark, data_dir, **params)
+    write_csv(daily.repartitionByRange("site_no", "day").sortWithinPartitions("site_no", "day"),
+              path)
+    return read_csv(spark, path, _parse_datatype_string(INUNDATION_CSV_SCHEMA_DDL))
+
+
 def overtopping_run_length(spark: SparkSession, data_dir: str, crest: float = DEFAULT_CREST,
                            fill: float = DEFAULT_FILL) -> DataFrame:
     """Consecutive days up to each weir day with stage at or above the crest."""
