@@ -235,6 +235,25 @@ def flood_peaks(spark: SparkSession, data_dir: str, skip_nulls: bool = False,
     return write_and_reload(spark, peaks, "flood_peaks", out_dir)
 
 
+FLOOD_PEAKS_CSV_SCHEMA_DDL = ("row_id BIGINT, site_no STRING, wy INT, day DATE, flow DOUBLE, "
+                              "stage DOUBLE, inund_days BIGINT, inundation INT, "
+                              "year_label STRING, doy INT, dowy INT")
+
+
+def export_flood_peaks_numbered(spark: SparkSession, data_dir: str, skip_nulls: bool = False,
+                                out_dir: str | None = None) -> DataFrame:
+    """Write the annual peak table as one CSV with a leading 1-based row number.
+
+    Rows are numbered in weir and water-year order; the table holds one row
+    per weir and year, so numbering it in one ordered pass stays small.
+    Returns the file's rows, row number included.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+    path = out_dir or new_run_dir(spark, "flood_peaks_csv")
+    write_numbered_csv(flood_peak_rows(spark, data_dir, skip_nulls), path, ["site_no", "wy"])
+    return read_csv(spark, path, _parse_datatype_string(FLOOD_PEAKS_CSV_SCHEMA_DDL))
+
+
 def annual_summary_rows(spark: SparkSession, data_dir: str, crest: float = DEFAULT_CREST,
                         tail_flow: float = DEFAULT_TAIL_FLOW, fill: float = DEFAULT_FILL,
                         count_first_event: bool = False) -> DataFrame:
@@ -301,6 +320,26 @@ def model_table(spark: SparkSession, data_dir: str, gauge: str = "11999501",
     return write_and_reload(spark, out, "model_table", out_dir)
 
 
+MODEL_CSV_SCHEMA_DDL = ("site_no STRING, day DATE, flow DOUBLE, stage DOUBLE, inund_days BIGINT, "
+                        "inundation INT, gauge_site_no STRING, gauge_wy INT, gauge_flow DOUBLE")
+
+
+def export_model_table_csv(spark: SparkSession, data_dir: str, gauge: str = "11999501",
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the modelling table as CSV (``NA`` for missing) and return the files' rows.
+
+    Range partitioned on weir and day: the part files in order hold the table
+    in weir and day order.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+    path = out_dir or new_run_dir(spark, "model_table_csv")
+    out = stations.model_table(daily_inundation(spark, data_dir),
+                               tables.daily_values(spark, data_dir), gauge)
+    write_csv(out.repartitionByRange("site_no", "day").sortWithinPartitions("site_no", "day"),
+              path)
+    return read_csv(spark, path, _parse_datatype_string(MODEL_CSV_SCHEMA_DDL))
+
+
 def resample_monthly_weir_stage(spark: SparkSession, data_dir: str,
                                 skip_nulls: bool = False) -> DataFrame:
     prepare(spark)
