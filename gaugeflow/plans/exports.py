@@ -3,9 +3,11 @@
 Per-station exports write one folder per station with Spark's partitioned
 writer; no task ever gathers a whole station.  Monthly means are bounded by
 the calendar (twelve rows per station-year), so each station's months go
-through one task and make exactly one file in month order.  Raw readings are
-range partitioned on (station, time) instead, which splits a busy station
-over several tasks and files while keeping every file in time order.
+through one task and make exactly one file in month order.  Raw and labelled
+readings are rebalanced on the station instead: adaptive execution splits a
+busy station over several tasks of the advisory size and packs small stations
+together, with no sampling pass over the input, and every file is sorted in
+time order.
 """
 
 from __future__ import annotations
@@ -123,7 +125,7 @@ def write_raw_readings_gzip(readings: DataFrame, out_dir: str) -> str:
     """
     cols = [iso_utc_text(c).alias(c) if c == "date_time" else F.col(c)
             for c in readings.columns]
-    rows = (readings.repartitionByRange("site_no", "date_time")
+    rows = (readings.hint("rebalance", "site_no")
             .sortWithinPartitions("site_no", "date_time")
             .select(*cols, F.col("site_no").alias("station")))
     return write_csv(rows, out_dir, partition_by=["station"], compression="gzip")
@@ -155,11 +157,10 @@ CLEAN_CSV_SCHEMA = T.StructType([
 def write_clean_readings_gzip(clean: DataFrame, out_dir: str) -> str:
     """Gzip CSV of the labelled readings, one folder per station, in time order.
 
-    UTC clock times are written as ISO text without a zone suffix.  Range
-    partitioning on (station, time) splits a busy station over several tasks
-    and files, each in time order.
+    UTC clock times are written as ISO text without a zone suffix.  A busy
+    station is split over several tasks and files, each in time order.
     """
-    rows = (clean.repartitionByRange("site_no", "date_time")
+    rows = (clean.hint("rebalance", "site_no")
             .sortWithinPartitions("site_no", "date_time")
             .withColumn("station", F.col("site_no")))
     return write_csv(rows, out_dir, partition_by=["station"], compression="gzip")
