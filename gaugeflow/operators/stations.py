@@ -59,23 +59,31 @@ def select_readings(readings: DataFrame, site_codes: Sequence[str] | None = None
                     start: str | None = None, end: str | None = None) -> DataFrame:
     """Readings of chosen sites and UTC date range; a value and qualifier per code.
 
-    Empty bounds are open.  Filters are plain column predicates, so the site
-    filter and a time range reach the Parquet scan.
+    Empty bounds are open.  The inclusive UTC dates become the instant range
+    [start 00:00Z, day after end 00:00Z) on ``date_time`` itself, which folds to
+    constants, so both the site list and the time range reach the Parquet scan
+    as pushed filters and row groups outside them are skipped.
     """
     out = readings
     if site_codes:
         out = out.where(F.col("site_no").isin(list(site_codes)))
-    day = utc_clock("date_time").cast("date")
     if start:
-        out = out.where(day >= F.lit(start).cast("date"))
+        out = out.where(F.col("date_time") >= utc_midnight(start))
     if end:
-        out = out.where(day <= F.lit(end).cast("date"))
+        out = out.where(F.col("date_time") < utc_midnight(end, days_after=1))
     cols = ["site_no", "date_time"]
     for c in codes:
         cols += [value_column(c), qualifier_column(c)]
     return out.select(*cols)
 
 
+def utc_midnight(day: str, days_after: int = 0):
+    """The instant starting a UTC day given as ``YYYY-MM-DD`` text, whatever the session zone."""
+    d = F.date_add(F.lit(day).cast("date"), days_after)
+    return F.make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), F.lit(0), F.lit(0),
+                            F.lit(0), F.lit("UTC"))
+
+
 def series_catalog(readings: DataFrame, codes: Sequence[str] = READING_CODES) -> DataFrame:
     """Per site and parameter with a value: first and last UTC date and count."""
     long = series_long(readings, codes).where(F.col("value").isNotNull())

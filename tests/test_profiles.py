@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import datetime
 import random
+from collections import Counter
 
 from gaugeflow.operators.columns import clean_names, snake_case
 from gaugeflow.operators.quality import column_profile_approx, duplicate_reading_keys
-from gaugeflow.operators.stations import readings_preview
+from gaugeflow.operators.stations import readings_preview, select_readings
 from gaugeflow.sources.tables import SCHEMAS
 
 UTC = datetime.timezone.utc
@@ -90,3 +91,27 @@ def test_duplicate_keys_both_join_paths_match_brute_force(spark):
         got = {(r.site_no, r.date_time.replace(tzinfo=UTC)): (r.n_rows, r.n_versions, r.is_revision)
                for r in duplicate_reading_keys(df, broadcast_keys=broadcast).collect()}
         assert got == want
+
+
+def test_select_readings_date_bounds_are_utc_days(spark):
+    t = [datetime.datetime(2001, 3, 1, 0, 0, tzinfo=UTC),
+         datetime.datetime(2001, 2, 28, 23, 59, 59, 999999, tzinfo=UTC),
+         datetime.datetime(2001, 3, 5, 23, 59, 59, 999999, tzinfo=UTC),
+         datetime.datetime(2001, 3, 6, 0, 0, tzinfo=UTC),
+         datetime.datetime(2001, 3, 3, 12, 0, tzinfo=UTC), None]
+    rows = [(site, "HYDS", ts, "UTC", 1.0, "A", None, None, 2.0, "P", None, None)
+            for site in ("S1", "S2") for ts in t]
+    df = spark.createDataFrame(rows, SCHEMAS["uv_readings"])
+    cases = [(["S1"], "2001-03-01", "2001-03-05"), (None, "2001-03-01", None),
+             (None, None, "2001-03-05"), (["S2", "S9"], None, None)]
+    for sites, start, end in cases:
+        lo = datetime.datetime.fromisoformat(start).replace(tzinfo=UTC) if start else None
+        hi = (datetime.datetime.fromisoformat(end).replace(tzinfo=UTC)
+              + datetime.timedelta(days=1)) if end else None
+        want = Counter((r[0], r[2]) for r in rows
+                      if (not sites or r[0] in sites)
+                      and (lo is None or (r[2] is not None and r[2] >= lo))
+                      and (hi is None or (r[2] is not None and r[2] < hi)))
+        got = Counter((r.site_no, r.date_time.replace(tzinfo=UTC) if r.date_time else None)
+                      for r in select_readings(df, sites, start=start, end=end).collect())
+        assert got == want, (sites, start, end)
