@@ -18,16 +18,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gaugeflow.functions.calendar import water_calendar
 from gaugeflow.operators import annual, events, quality, resample, stations
 from gaugeflow.operators.inundation import (DEFAULT_CREST, DEFAULT_TAIL_FLOW,
                                             INUNDATION_COLUMNS, inundation_counter,
-                                            inundation_table, run_length)
+                                            inundation_table, join_flow_stage, run_length)
 from gaugeflow.operators.weir import (DEFAULT_FILL, STAGE_COLUMNS, FLOW_COLUMNS,
                                       daily_max_stage as daily_max_stage_op, daily_flow,
                                       tag_bypass_flow, tag_weir_stage)
-from gaugeflow.operators.inundation import join_flow_stage
 from gaugeflow.plans.common import flow_rows, prepare, stage_readings, write_and_reload
 from gaugeflow.session import new_run_dir
 from gaugeflow.sources import tables
@@ -72,7 +72,6 @@ def ingest_bypass_flow(spark: SparkSession, raw: DataFrame, out_dir: str) -> Ing
 
 
 def _reload(spark: SparkSession, path: str, raw_schema, cols: list[str]) -> DataFrame:
-    from pyspark.sql import types as T
     extra = {"reading_time": T.TimestampNTZType(), "day": T.DateType()}
     fields = list(raw_schema.fields) + [T.StructField(k, v) for k, v in extra.items()]
     return spark.read.schema(T.StructType(fields)).parquet(path).select(*cols)
@@ -139,12 +138,11 @@ def export_inundation_days_csv(spark: SparkSession, data_dir: str, out_dir: str
     the table in weir and day order, and a weir with a long record is split
     over several tasks instead of one.
     """
-    from pyspark.sql.types import _parse_datatype_string
     path = out_dir or new_run_dir(spark, "inundation_days_csv")
     daily = daily_inundation(spark, data_dir, **params)
     write_csv(daily.repartitionByRange("site_no", "day").sortWithinPartitions("site_no", "day"),
               path)
-    return read_csv(spark, path, _parse_datatype_string(INUNDATION_CSV_SCHEMA_DDL))
+    return read_csv(spark, path, T.StructType.fromDDL(INUNDATION_CSV_SCHEMA_DDL))
 
 
 def overtopping_run_length(spark: SparkSession, data_dir: str, crest: float = DEFAULT_CREST,
@@ -248,10 +246,9 @@ def export_flood_peaks_numbered(spark: SparkSession, data_dir: str, skip_nulls:
     per weir and year, so numbering it in one ordered pass stays small.
     Returns the file's rows, row number included.
     """
-    from pyspark.sql.types import _parse_datatype_string
     path = out_dir or new_run_dir(spark, "flood_peaks_csv")
     write_numbered_csv(flood_peak_rows(spark, data_dir, skip_nulls), path, ["site_no", "wy"])
-    return read_csv(spark, path, _parse_datatype_string(FLOOD_PEAKS_CSV_SCHEMA_DDL))
+    return read_csv(spark, path, T.StructType.fromDDL(FLOOD_PEAKS_CSV_SCHEMA_DDL))
 
 
 def annual_summary_rows(spark: SparkSession, data_dir: str, crest: float = DEFAULT_CREST,
@@ -299,10 +296,9 @@ SUMMARY_SCHEMA_DDL = ("row_id BIGINT, site_no STRING, wy INT, days_inund BIGINT,
 
 def export_numbered_summary(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     """Write the summary as one numbered CSV file and read it back."""
-    from pyspark.sql.types import _parse_datatype_string
     from gaugeflow.sources.csv import read_csv
     write_numbered_csv(rows, path, ["site_no", "wy"])
-    return read_csv(spark, path, _parse_datatype_string(SUMMARY_SCHEMA_DDL))
+    return read_csv(spark, path, T.StructType.fromDDL(SUMMARY_SCHEMA_DDL))
 
 
 def export_annual_summary_numbered(spark: SparkSession, data_dir: str,
@@ -331,13 +327,12 @@ def export_model_table_csv(spark: SparkSession, data_dir: str, gauge: str = "119
     Range partitioned on weir and day: the part files in order hold the table
     in weir and day order.
     """
-    from pyspark.sql.types import _parse_datatype_string
     path = out_dir or new_run_dir(spark, "model_table_csv")
     out = stations.model_table(daily_inundation(spark, data_dir),
                                tables.daily_values(spark, data_dir), gauge)
     write_csv(out.repartitionByRange("site_no", "day").sortWithinPartitions("site_no", "day"),
               path)
-    return read_csv(spark, path, _parse_datatype_string(MODEL_CSV_SCHEMA_DDL))
+    return read_csv(spark, path, T.StructType.fromDDL(MODEL_CSV_SCHEMA_DDL))
 
 
 def resample_monthly_weir_stage(spark: SparkSession, data_dir: str,

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeflow.functions.calendar import day_of_water_year, water_year
 from gaugeflow.operators import quality, resample, stations
