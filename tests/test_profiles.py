@@ -15,6 +15,7 @@ UTC = datetime.timezone.utc
 
 
 def readings(rng, site, n, start):
+    # Made-up station readings for the tests, every 15 minutes from ``start``.
     out = []
     for i in range(n):
         q = None if rng.random() < 0.1 else rng.choice([rng.uniform(-50, 5000), 12.0])
