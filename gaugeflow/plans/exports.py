@@ -180,6 +180,30 @@ def export_clean_readings_gzip(spark: SparkSession, data_dir: str,
     return read_csv(spark, out, CLEAN_CSV_SCHEMA).select(*CLEAN_CSV_SCHEMA.fieldNames())
 
 
+GAUGE_FLOW_CSV_SCHEMA = T.StructType([
+    T.StructField("site_no", T.StringType()), T.StructField("agency_cd", T.StringType()),
+    T.StructField("obs_date", T.DateType()), T.StructField("water_year", T.IntegerType()),
+    T.StructField("label", T.StringType()), T.StructField("value", T.DoubleType()),
+    T.StructField("value_cd", T.StringType()),
+])
+
+
+def export_gauge_daily_flow_csv(spark: SparkSession, data_dir: str, gauge: str = "11999501",
+                                out_dir: str | None = None) -> DataFrame:
+    """Write one gauge's published daily mean discharge as CSV; return the files' rows.
+
+    The rows are those of ``select_daily_values`` for the gauge (labelled,
+    with water year, exact repeats once), range partitioned on the day so the
+    part files in order hold the record in date order.
+    """
+    prepare(spark)
+    out = out_dir or new_run_dir(spark, "gauge_daily_flow_csv")
+    rows = stations.select_daily_values(tables.daily_values(spark, data_dir),
+                                        tables.parameter_codes(spark, data_dir), [gauge])
+    write_csv(rows.repartitionByRange("obs_date").sortWithinPartitions("obs_date"), out)
+    return read_csv(spark, out, GAUGE_FLOW_CSV_SCHEMA)
+
+
 def read_csv_with_na(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Round trip of the published daily values through a CSV export.
 
