@@ -85,3 +85,40 @@ def test_station_means_one_file_per_station_in_time_order(spark, tmp_path):
         assert all(line.endswith(",NA") for line in lines[1:])
     back = read_station_means_csv(spark, out, HOURLY_CSV_SCHEMA)
     assert back.count() == hourly.count()
+
+
+def _csv_lines(path_glob, opener=open):
+    out = []
+    for p in sorted(glob.glob(path_glob)):
+        with opener(p, "rt") as f:
+            out.append(f.read().splitlines()[1:])
+    return out
+
+
+def test_labelled_readings_files_are_in_time_order(spark, tmp_path):
+    from gaugeflow.operators.stations import clean_station_readings
+    from gaugeflow.plans.exports import CLEAN_CSV_SCHEMA, write_clean_readings_gzip
+    base = datetime.datetime(2015, 9, 30, 22, 0, tzinfo=UTC)
+    rows = []
+    for i in range(300):
+        ts = base + datetime.timedelta(minutes=15 * ((i * 37) % 300))
+        site = "11455350" if i % 3 else "11455420"
+        rows.append((site, "HYDS", ts, "UTC", 14.0, "A", float(i), "P", None, None, 1.0, "A"))
+    df = spark.createDataFrame(rows, SCHEMAS["uv_readings"]).repartition(5)
+    out = write_clean_readings_gzip(clean_station_readings(df), str(tmp_path / "clean"))
+    for site in ("11455350", "11455420"):
+        for lines in _csv_lines(f"{out}/station={site}/*.csv.gz", gzip.open):
+            times = [line.split(",")[2] for line in lines]
+            assert times == sorted(times)
+    back = read_csv(spark, out, CLEAN_CSV_SCHEMA).collect()
+    assert len(back) == 300 and all(r.gh_inst is None and r.gh_inst_cd is None for r in back)
+    assert {r.water_year for r in back} == {2015, 2016}
+
+
+def test_inundation_csv_parts_in_weir_and_day_order(spark, small_dir, tmp_path):
+    from gaugeflow.plans.inundation import export_inundation_days_csv
+    out = str(tmp_path / "daily")
+    back = export_inundation_days_csv(spark, small_dir, out_dir=out)
+    keys = [tuple(line.split(",")[:2]) for part in _csv_lines(f"{out}/*.csv") for line in part]
+    assert keys == sorted(keys) and len(keys) == back.count() > 0
+    assert len(set(keys)) == len(keys)
