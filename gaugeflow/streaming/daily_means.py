@@ -7,12 +7,13 @@ State therefore holds one small row per station-day.  Each micro-batch emits
 the days it changed (update mode); ``foreachBatch`` writes them into an
 update log under ``batch=<id>`` with overwrite, so a replayed batch replaces
 its own output instead of doubling it.  The current table is the latest
-update of each station-day.
+update of each station-day; snapshots of the log
+(:mod:`gaugeflow.streaming.update_log`) keep that read bounded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,6 +22,7 @@ from gaugeflow.functions.calendar import utc_clock
 from gaugeflow.session import new_run_dir, use_utc
 from gaugeflow.sources.tables import ROLLUP_MEASURES
 from gaugeflow.streaming.sources import run_to_end, table_stream
+from gaugeflow.streaming.update_log import read_latest, write_snapshot
 
 RESULT_COLUMNS = ["site_no", "day", "n_readings", "mean_temp", "mean_discharge", "mean_stage"]
 
@@ -50,14 +52,19 @@ def start_daily_means(readings_stream: DataFrame, out_dir: str, checkpoint_dir:
     return writer.start()
 
 
-def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest update of each station-day from the update log."""
-    schema = ("site_no STRING, day DATE, n_readings BIGINT, mean_temp DOUBLE, "
-              "mean_discharge DOUBLE, mean_stage DOUBLE, batch BIGINT")
-    log = spark.read.schema(schema).parquet(out_dir)
-    w = Window.partitionBy("site_no", "day").orderBy(F.col("batch").desc())
-    return (log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select(*RESULT_COLUMNS))
+RESULT_SCHEMA = ("site_no STRING, day DATE, n_readings BIGINT, mean_temp DOUBLE, "
+                 "mean_discharge DOUBLE, mean_stage DOUBLE")
+
+
+def read_current(spark: SparkSession, out_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The latest update of each station-day (newest snapshot plus later batches)."""
+    return read_latest(spark, out_dir, RESULT_SCHEMA, ("site_no", "day"), RESULT_COLUMNS,
+                       snapshot_dir)
+
+
+def snapshot_daily_means(spark: SparkSession, out_dir: str, snapshot_dir: str) -> int:
+    """Fold the update log into a snapshot so reads stop growing with its history."""
+    return write_snapshot(spark, out_dir, RESULT_SCHEMA, ("site_no", "day"), snapshot_dir)
 
 
 def stream_daily_means(spark: SparkSession, landing_dir: str, out_dir: str | None = None,

@@ -29,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -38,6 +38,7 @@ from gaugeflow.operators.inundation import DEFAULT_CREST, DEFAULT_TAIL_FLOW, INU
 from gaugeflow.operators.weir import DEFAULT_FILL, tag_bypass_flow, tag_weir_stage
 from gaugeflow.session import new_run_dir, use_utc
 from gaugeflow.streaming.sources import run_to_end, table_stream
+from gaugeflow.streaming.update_log import read_latest, write_snapshot
 
 EVENT_SCHEMA = "site_no STRING, day DATE, kind STRING, value DOUBLE"
 STATE_SCHEMA = ("days ARRAY<INT>, has_flow ARRAY<BOOLEAN>, flow ARRAY<DOUBLE>, "
@@ -163,12 +164,15 @@ def start_inundation_update(stage_stream: DataFrame, flow_stream: DataFrame, out
     return writer.start()
 
 
-def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest emitted row of each weir-day."""
-    log = spark.read.schema(OUTPUT_SCHEMA + ", batch BIGINT").parquet(out_dir)
-    w = Window.partitionBy("site_no", "day").orderBy(F.col("batch").desc())
-    return (log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .select(*INUNDATION_COLUMNS))
+def read_current(spark: SparkSession, out_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The latest emitted row of each weir-day (newest snapshot plus later batches)."""
+    return read_latest(spark, out_dir, OUTPUT_SCHEMA, ("site_no", "day"), INUNDATION_COLUMNS,
+                       snapshot_dir)
+
+
+def snapshot_inundation_updates(spark: SparkSession, out_dir: str, snapshot_dir: str) -> int:
+    """Fold the update log into a snapshot so reads stop growing with its history."""
+    return write_snapshot(spark, out_dir, OUTPUT_SCHEMA, ("site_no", "day"), snapshot_dir)
 
 
 def stream_inundation_update(spark: SparkSession, landing_dir: str, out_dir: str | None = None,

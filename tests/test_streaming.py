@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.inundation import inundation_days
 from gaugeflow.operators.weir import bypass_flow_days, weir_stage_readings
 from gaugeflow.sources.tables import SCHEMAS
-from gaugeflow.streaming.daily_means import daily_partials, stream_daily_means
+from gaugeflow.streaming.daily_means import (daily_partials, read_current, snapshot_daily_means,
+                                             stream_daily_means)
 from gaugeflow.streaming.hourly_watermark import stream_hourly_means_watermark
 from gaugeflow.streaming.inundation_update import stream_inundation_update
 from gaugeflow.streaming.weir_ingest import read_ingested, stream_weir_ingest
@@ -138,3 +139,20 @@ def test_inundation_update_recomputes_days_after_a_late_row(spark, tmp_path):
     assert not report, report
     counter = [r.inund_days for r in got.orderBy("day").collect()]
     assert counter == [0, 1, 2, 3, 1, 2, 1, 2, 0, 1]
+
+
+def test_daily_means_read_from_a_snapshot_and_later_batches(spark, tmp_path):
+    landing, out, snaps = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "snaps")
+    landing.mkdir()
+    t0 = datetime.datetime(2002, 6, 1, 12, 0, tzinfo=UTC)
+    land(landing, "uv_readings", 1, [reading("S1", t0, 10.0, 100.0, 2.0)])
+    stream_daily_means(spark, str(landing), out).collect()
+    snapshot_daily_means(spark, f"{out}/updates", snaps)
+    land(landing, "uv_readings", 2, [reading("S1", t0 + datetime.timedelta(hours=1), 12.0,
+                                             300.0, 4.0),
+                                     reading("S2", t0, None, 5.0, None)])
+    stream_daily_means(spark, str(landing), out).collect()
+    got = read_current(spark, f"{out}/updates", snaps)
+    expected = daily_partials(all_rows(spark, landing, "uv_readings"))
+    report = bag_difference(expected.collect(), got.collect())
+    assert not report, report
