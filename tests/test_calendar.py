@@ -63,3 +63,44 @@ def test_clock_times_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == datetime.datetime(2019, 3, 10, 2, 30)
+
+
+def _python_parse(text):
+    import re
+    if text is None:
+        return None
+    t = text.strip(" ")
+    m = re.fullmatch(r"(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})", t)
+    if not m:
+        return None
+    mo, d, y, h, mi, s = (int(g) for g in m.groups())
+    try:
+        return datetime.datetime(y, mo, d, h, mi, s)
+    except ValueError:
+        return None
+
+
+def test_logger_time_text_against_python(spark):
+    from hypothesis import given, settings, strategies as st
+
+    def pad(n, width):
+        return st.sampled_from([str(n), str(n).zfill(width)])
+
+    part = st.tuples(st.integers(0, 13), st.integers(0, 32), st.integers(1, 9999),
+                     st.integers(0, 25), st.integers(0, 61), st.integers(0, 61),
+                     st.sampled_from(["", " ", "  "]), st.sampled_from(["", " "]))
+    text = part.flatmap(lambda p: st.tuples(pad(p[0], 2), pad(p[1], 2), pad(p[2], 4),
+                                            pad(p[3], 2), st.just(str(p[4]).zfill(2)),
+                                            st.just(str(p[5]).zfill(2)),
+                                            st.just(p[6]), st.just(p[7])))
+    texts = st.lists(text.map(lambda q: f"{q[6]}{q[0]}/{q[1]}/{q[2]} {q[3]}:{q[4]}:{q[5]}{q[7]}"),
+                     min_size=50, max_size=200)
+
+    @settings(max_examples=5, deadline=None)
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t STRING")
+        got = [r.ts for r in df.select(parse_mdy_hms("t").alias("ts")).collect()]
+        assert got == [_python_parse(t) for t in batch]
+
+    check()
