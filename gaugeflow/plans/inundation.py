@@ -103,6 +103,26 @@ def daily_max_stage(spark: SparkSession, data_dir: str, fill: float = DEFAULT_FI
     return daily_stage(spark, data_dir, fill)
 
 
+DAILY_STAGE_CSV_SCHEMA_DDL = ("site_no STRING, day DATE, max_stage DOUBLE, stage_filled DOUBLE, "
+                              "n_rows BIGINT, n_missing BIGINT")
+
+
+def export_daily_max_stage_csv(spark: SparkSession, data_dir: str, fill: float = DEFAULT_FILL,
+                               out_dir: str | None = None) -> DataFrame:
+    """Write the daily maximum and filled stage per weir as CSV; return the files' rows.
+
+    This is the table to inspect before the counter: days whose readings
+    were all missing show ``NA`` as maximum and the fill value as filled
+    stage.  Rows are range partitioned on weir and day, so the part files in
+    order hold the table in weir and day order.
+    """
+    path = out_dir or new_run_dir(spark, "daily_max_stage_csv")
+    days = daily_stage(spark, data_dir, fill)
+    write_csv(days.repartitionByRange("site_no", "day").sortWithinPartitions("site_no", "day"),
+              path)
+    return read_csv(spark, path, T.StructType.fromDDL(DAILY_STAGE_CSV_SCHEMA_DDL))
+
+
 def daily_table(spark: SparkSession, data_dir: str, crest: float = DEFAULT_CREST,
                 tail_flow: float = DEFAULT_TAIL_FLOW, fill: float = DEFAULT_FILL) -> DataFrame:
     """The daily inundation table with the internal ``stage_is_filled`` flag."""
