@@ -31,16 +31,21 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and job outputs.
 
-    Reads ``spark.checkpoint.dir`` from the session.  If it is unset, a new
-    temporary folder is created and registered as the checkpoint folder, which
-    is only suitable for single-machine runs.
+    Reads ``spark.checkpoint.dir`` from the session.  If it is unset, the
+    checkpoint folder already registered with the Spark context is used, and
+    failing that a new temporary folder is registered (the setting itself
+    cannot change once the session runs), which is only suitable for
+    single-machine runs.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="gaugeflow-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    context = spark.sparkContext
+    if root:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(root)
+    else:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeflow-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
