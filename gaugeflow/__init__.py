@@ -12,7 +12,8 @@ Layout:
 * ``operators``  DataFrame -> DataFrame transformations keyed by site
 * ``plans``      end-to-end jobs that read tables from a folder and return or
                  write results; each takes ``(spark, data_dir)``
-* ``streaming``  Structured Streaming versions of the ingest and update jobs
+* ``streaming``  Structured Streaming versions of the ingest and update jobs,
+                 with snapshots of their update logs
 
 Every operator keeps the station key in its grouping, windows and joins, so
 one job covers any number of gauges.
