@@ -7,7 +7,7 @@ hashed with a handful of array operations and no per-word Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,6 +84,17 @@ class Words:
         return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
 
 
+def span_hasher(data: np.ndarray, lower: bool = False) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from arrays of starts and ends to the hashes of those stretches of ``data``."""
+    n = len(data)
+    values = (_VALUES[LOWER] if lower else _VALUES)[data]
+    values *= _power_table(BASE, n)[:n]
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    inverse = _power_table(pow(BASE, -1, 2**64), n)
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def hash_words(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray = WORD_BYTES,
                lower: bool = False) -> Words:
     """Find and hash the words of texts given as bytes and offsets; ``lower`` folds A-Z."""
@@ -94,13 +105,7 @@ def hash_words(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray = WORD_B
     before[at], after[at] = False, False
     starts = np.flatnonzero(inside & ~before[:n])
     ends = np.flatnonzero(inside & ~after[1:]) + 1
-    values = (_VALUES[LOWER] if lower else _VALUES)[data]
-    values *= _power_table(BASE, n)[:n]
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values, out=sums[1:])
-    inverse = _power_table(pow(BASE, -1, 2**64), n)
-    return Words(mix((sums[ends] - sums[starts]) * inverse[starts]),
-                 np.searchsorted(starts, at), starts, ends)
+    return Words(span_hasher(data, lower)(starts, ends), np.searchsorted(starts, at), starts, ends)
 
 
 def windows(hashes: np.ndarray, places: Iterable[int]) -> np.ndarray:
