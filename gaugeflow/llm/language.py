@@ -120,7 +120,7 @@ def _cut_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _predict(batches: Iterable[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
-    for rows, _, _ in text_slices(batches, limit=6 << 20):
+    for rows, _, _ in text_slices(batches, limit=3 << 20):
         text = pc.fill_null(rows.column("text"), "")
         data, at = text_bytes(pc.utf8_lower(text))
         starts, ends, owners = _cut_words(data, at)

@@ -22,8 +22,8 @@ from gaugeflow.llm.tokens import hash_words, text_slices
 from gaugeflow.llm.training import fold
 from gaugeflow.plans.common import write_and_reload
 
-BLOCK_BYTES = 8 << 20
-BLOCKS_PER_TRIE = 8
+BLOCK_BYTES = 3 << 20
+BLOCKS_PER_TRIE = 4
 DISCOUNT = 0.75
 #: Words before the first and after the last of each text.
 BEGIN, END = np.uint64(1), np.uint64(2)
@@ -101,12 +101,13 @@ class PairTrie:
         self.words, self.followers = EliasFano(words), EliasFano(keys)
         self.pointers = EliasFano(np.searchsorted(owner, np.arange(len(words) + 1)).astype(np.uint64))
         chance = (total - DISCOUNT) / self.counts[owner]
-        steps = np.quantile(np.log(chance), np.linspace(0, 1, 256)) if len(chance) else np.zeros(256)
-        self.codes = np.searchsorted((steps[1:] + steps[:-1]) / 2, np.log(chance)).astype(np.uint8)
-        self.code_values = np.exp(steps).astype(np.float32)
+        # Even steps of the logarithm bound each token's error. Code 0 is left for pairs never seen.
+        self.lowest = float(np.log(chance.min())) if len(chance) else 0.0
+        self.step = max(-self.lowest, 1e-9) / 254
+        self.codes = (np.rint((np.log(chance) - self.lowest) / self.step) + 1).astype(np.uint8)
 
     def look_up(self, words: np.ndarray, n_pairs: np.ndarray, second: np.ndarray) -> tuple:
-        """Count and followers of each word, and the discounted probability of each pair, 0 if unseen."""
+        """Count and followers of each word, and the code of each pair's discounted probability."""
         node = self.words.find(words)
         known = np.flatnonzero(node >= 0)
         count, followers = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
@@ -115,9 +116,14 @@ class PairTrie:
         context = np.repeat(node, n_pairs)
         asked = np.flatnonzero(context >= 0)
         at = self.followers.find(context[asked].astype(np.uint64) << np.uint64(32) | second[asked])
-        chance = np.zeros(len(second), np.float32)
-        chance[asked[at >= 0]] = self.code_values[self.codes[at[at >= 0]]]
-        return count, followers, chance
+        codes = np.zeros(len(second), np.uint8)
+        codes[asked[at >= 0]] = self.codes[at[at >= 0]]
+        return count, followers, codes
+
+
+def decode(codes: np.ndarray, lowest: float) -> np.ndarray:
+    """Probabilities of a trie's codes."""
+    return np.where(codes > 0, np.exp(lowest + (codes.astype(float) - 1) * max(-lowest, 1e-9) / 254), 0.0)
 
 
 def _ask(batches: Iterable[pa.RecordBatch], hot: np.ndarray, n_tries: int) -> Iterator[pa.RecordBatch]:
@@ -150,7 +156,8 @@ def _answer(hot: np.ndarray):
             "block": group.column("block"), "trie": group.column("trie"),
             "counts": pa.array([a[0].tobytes() for a in answers], pa.binary()),
             "followers": pa.array([a[1].astype(np.uint32).tobytes() for a in answers], pa.binary()),
-            "chances": pa.array([a[2].astype(np.float16).tobytes() for a in answers], pa.binary()),
+            "codes": pa.array([a[2].tobytes() for a in answers], pa.binary()),
+            "lowest": np.full(len(answers), trie.lowest),
             "n_words": np.where(once, len(own), 0), "n_tokens": np.where(once, own.sum(), 0),
             "n_once": np.where(once, (own == 1).sum(), 0),
             "hot_counts": pa.array([hot_counts.tolist() if f else [] for f in once], pa.list_(pa.int64()))})
@@ -170,7 +177,7 @@ def _score(hot: np.ndarray, n_tries: int, tokens: int, types: int, new_share: fl
             count[words] += part
             followers[words] += np.frombuffer(given[trie]["followers"], np.uint32)
             # A trie knows its part of a hot word's pairs; its probabilities are relative to that part.
-            chance[own] = (np.frombuffer(given[trie]["chances"], np.float16).astype(float)
+            chance[own] = (decode(np.frombuffer(given[trie]["codes"], np.uint8), given[trie]["lowest"])
                            * part[np.searchsorted(words, pairs.first[own])])
         follower = np.append(pairs.words[1:], 0)
         seen = np.maximum(count, 1)
@@ -220,17 +227,17 @@ def score_texts(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTE
         lambda batches: _ask(batches, hot, n_tries),
         "trie long, block string, first binary, n binary, second binary, counts binary")
     answers = write_and_reload(spark, asked.groupBy("trie").applyInArrow(
-        _answer(hot), "block string, trie long, counts binary, followers binary, chances binary, "
-                      "n_words long, n_tokens long, n_once long, hot_counts array<long>"), "word-answers")
+        _answer(hot), "block string, trie long, counts binary, followers binary, codes binary, "
+                      "lowest double, n_words long, n_tokens long, n_once long, hot_counts array<long>"), "word-answers")
     sums = answers.agg(*[F.sum(c).alias(c) for c in ("n_words", "n_tokens", "n_once")]).first()
     hot_counts = [r["n"] for r in answers.select(F.posexplode("hot_counts").alias("i", "n")).groupBy("i").agg(
         F.sum("n").alias("n")).orderBy("i").collect()]
     hot_words = [n for word, n in zip(hot, hot_counts) if word != BEGIN and n]
     tokens, types = int(sums["n_tokens"]) + sum(hot_words), int(sums["n_words"]) + len(hot_words)
     # Words seen once tell how often the next word is a new one.
-    new_share = (int(sums["n_once"]) + 0.5) / (tokens + 1)
+    new_share = (int(sums["n_once"]) + hot_words.count(1) + 0.5) / (tokens + 1)
     return (blocks.drop("hot").groupBy("block").cogroup(
-        answers.select("block", "trie", "counts", "followers", "chances").groupBy("block"))
+        answers.select("block", "trie", "counts", "followers", "codes", "lowest").groupBy("block"))
         .applyInArrow(_score(hot, n_tries, tokens, types, new_share),
                       "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                       "base_score double, score double"))
