@@ -19,11 +19,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year hour:minute:second, as written by the weir loggers.
-WEIR_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})$"
+WEIR_TIME_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2})\z"
 # The same fields in the order Spark's cast reads them.
 WEIR_TIME_AS_ISO = "$3-$1-$2 $4:$5:$6"
 # year-month-day, as written in the daily flow table.
-FLOW_DAY_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+FLOW_DAY_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2})\z"
 
 
 def _trimmed(text: Column | str) -> Column:

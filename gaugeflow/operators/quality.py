@@ -136,14 +136,11 @@ def repeated_reading_keys(readings: DataFrame) -> DataFrame:
             .where(F.col("n_rows") >= 2))
 
 
-def duplicate_reading_keys(readings: DataFrame, repeated: DataFrame | None = None,
-                           broadcast_keys: bool = False) -> DataFrame:
+def duplicate_reading_keys(readings: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Station instants delivered more than once, and how many distinct versions.
 
     The full rows of repeated keys only (``repeated``, from
-    :func:`repeated_reading_keys`) are brought together: with
-    ``broadcast_keys`` the key list is broadcast and the readings are never
-    shuffled; otherwise the semi join shuffles them once.  The versions are
+    :func:`repeated_reading_keys`) are brought together.  The versions are
     then counted on those rows, shuffled once on (station, instant), with both
     groupings reusing that partitioning.  Grouping treats NULLs as equal and
     compares text exactly.
@@ -152,8 +149,6 @@ def duplicate_reading_keys(readings: DataFrame, repeated: DataFrame | None = Non
     if repeated is None:
         repeated = repeated_reading_keys(readings)
     keys = repeated.select(*(F.col(k).alias(f"_k_{k}") for k in READING_KEY))
-    if broadcast_keys:
-        keys = F.broadcast(keys)
     match = [readings[k].eqNullSafe(keys[f"_k_{k}"]) for k in READING_KEY]
     rows = readings.join(keys, match, "left_semi").repartition(*READING_KEY)
     versions = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -171,16 +166,22 @@ def reading_qualifier_counts(readings: DataFrame,
             .agg(F.count(F.lit(1)).alias("n_rows"), count_null("value").alias("n_null_value")))
 
 
-def stage_flow_coverage(stage_readings: DataFrame, flow_rows: DataFrame) -> DataFrame:
-    """Per weir: flow days, stage days, days with both and days with only one."""
+def stage_flow_coverage(stage_readings: DataFrame, flow_rows: DataFrame,
+                        sites: DataFrame) -> DataFrame:
+    """Per weir of ``sites``: flow days, stage days, days with both and days with only one.
+
+    A weir without a readable day has zeros.
+    """
     fd = flow_rows.groupBy("site_no", "day").agg(F.lit(True).alias("has_flow"))
     sd = stage_readings.groupBy("site_no", "day").agg(F.lit(True).alias("has_stage"))
     both = fd.join(sd, ["site_no", "day"], "full")
     f = F.coalesce("has_flow", F.lit(False))
     s = F.coalesce("has_stage", F.lit(False))
-    return (both.groupBy("site_no")
-            .agg(F.count_if(f).cast("long").alias("n_flow_days"),
-                 F.count_if(s).cast("long").alias("n_stage_days"),
-                 F.count_if(f & s).cast("long").alias("n_both"),
-                 F.count_if(f & ~s).cast("long").alias("n_flow_only"),
-                 F.count_if(s & ~f).cast("long").alias("n_stage_only")))
+    counts = both.groupBy("site_no").agg(
+        F.count_if(f).alias("n_flow_days"), F.count_if(s).alias("n_stage_days"),
+        F.count_if(f & s).alias("n_both"), F.count_if(f & ~s).alias("n_flow_only"),
+        F.count_if(s & ~f).alias("n_stage_only"))
+    site = sites.select(F.col("site_no").alias("site")).distinct()
+    return (site.join(counts, site["site"].eqNullSafe(counts["site_no"]), "left")
+            .select(F.col("site").alias("site_no"),
+                    *[F.coalesce(c, F.lit(0)).alias(c) for c in counts.columns[1:]]))

@@ -158,9 +158,9 @@ def write_clean_readings_gzip(clean: DataFrame, out_dir: str) -> str:
     """Gzip CSV of the labelled readings, one folder per station, in time order.
 
     UTC clock times are written as ISO text without a zone suffix.  A busy
-    station is split over several tasks and files, each in time order.
+    station is split over several tasks, and its files follow each other in time.
     """
-    rows = (clean.hint("rebalance", "site_no")
+    rows = (clean.repartitionByRange("site_no", "date_time")
             .sortWithinPartitions("site_no", "date_time")
             .withColumn("station", F.col("site_no")))
     return write_csv(rows, out_dir, partition_by=["station"], compression="gzip")

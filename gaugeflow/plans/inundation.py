@@ -53,7 +53,7 @@ def _ingest(tagged: DataFrame, out_dir: str) -> IngestResult:
     spark = tagged.sparkSession
     parsed_path = f"{out_dir}/status=parsed"
     quarantine_path = f"{out_dir}/status=quarantined"
-    n_bad = spark.read.parquet(out_dir).where(F.col("status") == "quarantined").count()
+    n_bad = spark.read.schema("status STRING").parquet(out_dir).where("status = 'quarantined'").count()
     return IngestResult(parsed_path, quarantine_path, n_bad)
 
 
@@ -71,26 +71,28 @@ def ingest_bypass_flow(spark: SparkSession, raw: DataFrame, out_dir: str) -> Ing
     return result
 
 
-def _reload(spark: SparkSession, path: str, raw_schema, cols: list[str]) -> DataFrame:
-    extra = {"reading_time": T.TimestampNTZType(), "day": T.DateType()}
+def _reload_parsed(spark: SparkSession, out_dir: str, raw_schema, cols: list[str]) -> DataFrame:
+    # Filtering the whole table also holds where no row was parsed and its folder is missing.
+    extra = {"reading_time": T.TimestampNTZType(), "day": T.DateType(), "status": T.StringType()}
     fields = list(raw_schema.fields) + [T.StructField(k, v) for k, v in extra.items()]
-    return spark.read.schema(T.StructType(fields)).parquet(path).select(*cols)
+    rows = spark.read.schema(T.StructType(fields)).parquet(out_dir)
+    return rows.where(F.col("status") == "parsed").select(*cols)
 
 
 def weir_stage_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed weir stage table (written), with unreadable lines quarantined."""
     prepare(spark)
     out = out_dir or new_run_dir(spark, "weir_stage_ingest")
-    res = ingest_weir_stage(spark, tables.weir_stage(spark, data_dir), out)
-    return _reload(spark, res.parsed_path, tables.SCHEMAS["weir_stage"], STAGE_COLUMNS)
+    ingest_weir_stage(spark, tables.weir_stage(spark, data_dir), out)
+    return _reload_parsed(spark, out, tables.SCHEMAS["weir_stage"], STAGE_COLUMNS)
 
 
 def bypass_flow_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parsed bypass flow table (written), with unreadable days quarantined."""
     prepare(spark)
     out = out_dir or new_run_dir(spark, "bypass_flow_ingest")
-    res = ingest_bypass_flow(spark, tables.bypass_flow(spark, data_dir), out)
-    return _reload(spark, res.parsed_path, tables.SCHEMAS["bypass_flow"], FLOW_COLUMNS)
+    ingest_bypass_flow(spark, tables.bypass_flow(spark, data_dir), out)
+    return _reload_parsed(spark, out, tables.SCHEMAS["bypass_flow"], FLOW_COLUMNS)
 
 
 def daily_stage(spark: SparkSession, data_dir: str, fill: float = DEFAULT_FILL) -> DataFrame:
@@ -364,7 +366,9 @@ def resample_monthly_weir_stage(spark: SparkSession, data_dir: str,
 def stage_flow_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return quality.stage_flow_coverage(stage_readings(spark, data_dir),
-                                       flow_rows(spark, data_dir))
+                                       flow_rows(spark, data_dir),
+                                       tables.weir_stage(spark, data_dir).select("site_no").unionByName(
+                                           tables.bypass_flow(spark, data_dir).select("site_no")))
 
 
 def distinct_quality_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ file per task and year.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,21 @@ def _approved(c: str):
     return F.coalesce(F.col(c).startswith("A"), F.lit(False)).cast("int")
 
 
+def _preference() -> list[Column]:
+    """Order of the versions of an instant, the best first."""
+    approved = sum(_approved(qualifier_column(c)) for c in READING_CODES)
+    return [approved.desc(), F.struct(*tables.SCHEMAS["uv_readings"].fieldNames()).desc()]
+
+
+def split_versions(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One version of each station instant, the least preferred, and all others."""
+    w = Window.partitionBy("site_no", "date_time").orderBy(*_preference())
+    ranked = (readings.withColumn("_rank", F.row_number().over(w))
+              .withColumn("_n", F.count("*").over(Window.partitionBy("site_no", "date_time"))))
+    first = F.col("_rank") == F.col("_n")
+    return ranked.where(first).drop("_rank", "_n"), ranked.where(~first).drop("_rank", "_n")
+
+
 def merge_readings(landed: DataFrame, delivery: DataFrame) -> DataFrame:
     """Current rows of the water years touched by ``delivery``.
 
@@ -75,20 +90,24 @@ def merge_readings(landed: DataFrame, delivery: DataFrame) -> DataFrame:
     remaining ties go to the largest row so the choice is deterministic.
     """
     new = with_water_year(delivery).withColumn("_seq", F.lit(1))
-    years = new.select("water_year").distinct()
-    old = landed.join(years, "water_year", "left_semi").withColumn("_seq", F.lit(0))
+    # A few dozen years at most; as plain values they prune the landed table's folders.
+    years = [r["water_year"] for r in new.select("water_year").distinct().collect()]
+    old = landed.where(F.col("water_year").isin(years)).withColumn("_seq", F.lit(0))
     cols = LANDED_SCHEMA.fieldNames()
     both = old.select(*cols, "_seq").unionByName(new.select(*cols, "_seq"))
-    approved = sum(_approved(qualifier_column(c)) for c in READING_CODES)
-    w = Window.partitionBy("site_no", "date_time").orderBy(
-        F.col("_seq").desc(), approved.desc(), F.struct(*cols).desc())
+    w = Window.partitionBy("site_no", "date_time").orderBy(F.col("_seq").desc(), *_preference())
     return (both.withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).select(*cols))
 
 
 def upsert_readings(spark: SparkSession, table: str, delivery: DataFrame) -> str:
-    """Merge a delivery into the landed table in place, one water year at a time."""
-    merged = write_and_reload(spark, merge_readings(read_landed(spark, table), delivery),
+    """Merge a delivery into the landed table in place, one water year at a time.
+
+    Rows without a site or an instant are added to the quarantine beside the table.
+    """
+    whole = F.col("site_no").isNotNull() & F.col("date_time").isNotNull()
+    delivery.where(~whole).write.mode("append").parquet(f"{table.rsplit('/', 1)[0]}/rejected")
+    merged = write_and_reload(spark, merge_readings(read_landed(spark, table), delivery.where(whole)),
                               "upsert_staging")
     (merged.hint("rebalance", "water_year")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -97,14 +116,14 @@ def upsert_readings(spark: SparkSession, table: str, delivery: DataFrame) -> str
 
 
 def upsert_uv_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the readings, merge the delivery's revisions, return the current table.
+    """Land one version of each reading, merge the other versions, return the current table.
 
     After the merge each station and instant holds one row: its current
     values.
     """
     prepare(spark)
     out = out_dir or new_run_dir(spark, "upsert_uv_revisions")
-    delivery = tables.uv_readings(spark, data_dir)
-    table, _ = land_readings(delivery, out)
-    upsert_readings(spark, table, delivery)
+    first, revisions = split_versions(tables.uv_readings(spark, data_dir))
+    table, _ = land_readings(first, out)
+    upsert_readings(spark, table, revisions)
     return read_landed(spark, table)

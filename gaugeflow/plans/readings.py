@@ -80,23 +80,15 @@ def missing_months_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_months_report(readings(spark, data_dir))
 
 
-# Largest number of repeated station instants whose key list is broadcast
-# (two columns, a few ten bytes per key); beyond it the semi join shuffles.
-BROADCAST_KEY_LIMIT = 2_000_000
-
-
-def duplicate_reading_keys(spark: SparkSession, data_dir: str,
-                           broadcast_key_limit: int = BROADCAST_KEY_LIMIT) -> DataFrame:
+def duplicate_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station instants delivered more than once, telling repeats from revisions.
 
     The repeated keys are found first on the key columns alone and written to
-    the shared folder; their measured count decides whether the key list is
-    broadcast, so the full readings are shuffled only when repeats are common.
+    the shared folder, so the join with the full readings is planned from their size.
     """
     r = readings(spark, data_dir)
     repeated = write_and_reload(spark, quality.repeated_reading_keys(r), "repeated_reading_keys")
-    small = repeated.count() <= broadcast_key_limit
-    return quality.duplicate_reading_keys(r, repeated, broadcast_keys=small)
+    return quality.duplicate_reading_keys(r, repeated)
 
 
 def reading_qualifier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,14 +139,14 @@ def annual_peak_daily_discharge(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def snake_case_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned names of every column of the daily inundation table and raw tables.
+    """Cleaned names of every column of the daily inundation table and the raw tables' files.
 
     One row per table and column position: the original name and its
     snake_case form, collisions within a table made unique.
     """
     from gaugeflow.operators.columns import clean_names
     from gaugeflow.plans.inundation import daily_inundation
-    frames = {name: tables.read_table(spark, data_dir, name)
+    frames = {name: spark.read.parquet(tables.table_path(data_dir, name))
               for name in ("uv_readings", "weir_stage", "bypass_flow", "daily_values")}
     frames["inundation_days"] = daily_inundation(spark, data_dir)
     rows = []

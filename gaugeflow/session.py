@@ -13,6 +13,7 @@ or a test) is a private temporary folder created and registered.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -34,8 +35,8 @@ def shared_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` from the session.  If it is unset, the
     checkpoint folder already registered with the Spark context is used, and
     failing that a new temporary folder is registered (the setting itself
-    cannot change once the session runs), which is only suitable for
-    single-machine runs.
+    cannot change once the session runs).  On a cluster, where executors would
+    not see such a folder, that is an error.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     context = spark.sparkContext
@@ -44,6 +45,8 @@ def shared_root(spark: SparkSession) -> str:
             context.setCheckpointDir(root)
     else:
         if context.getCheckpointDir() is None:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="gaugeflow-"))
         root = context.getCheckpointDir()
     return root.rstrip("/")

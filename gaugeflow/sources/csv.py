@@ -30,11 +30,6 @@ def _writer_options(compression: str | None) -> dict[str, str]:
     return opts
 
 
-def iso_instant_text(c: str):
-    """An instant as ISO-8601 UTC text ending in ``Z`` (session zone UTC)."""
-    return F.date_format(F.col(c), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-
-
 def write_csv(df: DataFrame, path: str, partition_by: Sequence[str] = (),
               compression: str | None = None, mode: str = "overwrite") -> str:
     """Write ``df`` as CSV with header and ``NA`` for missing values.

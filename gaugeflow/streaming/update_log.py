@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from gaugeflow.streaming.sources import read_written
+
 MARKER_SCHEMA = "upto BIGINT"
 
 
@@ -45,7 +47,7 @@ def snapshot_upto(spark: SparkSession, snapshot_dir: str) -> int | None:
 
 def _latest_rows(spark: SparkSession, log_dir: str, schema_ddl: str, keys: Sequence[str],
                  snapshot_dir: str | None, upto_batch: int | None = None) -> DataFrame:
-    log = spark.read.schema(_with_batch(schema_ddl)).parquet(log_dir)
+    log = read_written(spark, _with_batch(schema_ddl), log_dir)
     if upto_batch is not None:
         log = log.where(F.col("batch") <= upto_batch)
     done = snapshot_upto(spark, snapshot_dir) if snapshot_dir else None

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gaugeflow.operators.weir import STAGE_COLUMNS, tag_weir_stage
 from gaugeflow.session import new_run_dir, use_utc
-from gaugeflow.streaming.sources import run_to_end, table_stream
+from gaugeflow.streaming.sources import read_written, run_to_end, table_stream
 
 SINK_SCHEMA = ("site_no STRING, date_text STRING, point DOUBLE, qual INT, remark STRING, "
                "reading_time TIMESTAMP_NTZ, day DATE, status STRING")
@@ -34,7 +34,7 @@ def start_weir_ingest(raw_stream: DataFrame, out_dir: str, checkpoint_dir: str,
 
 def read_ingested(spark: SparkSession, out_dir: str, status: str = "parsed") -> DataFrame:
     """Committed rows of the sink with the given status."""
-    rows = spark.read.schema(SINK_SCHEMA).parquet(out_dir).where(F.col("status") == status)
+    rows = read_written(spark, SINK_SCHEMA, out_dir).where(F.col("status") == status)
     return rows.select(*STAGE_COLUMNS) if status == "parsed" else rows.drop("status")
 
 

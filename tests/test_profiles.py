@@ -88,10 +88,9 @@ def test_duplicate_keys_both_join_paths_match_brute_force(spark):
     for r in rows:
         groups.setdefault((r[0], r[2]), []).append(r)
     want = {k: (len(v), len(set(v)), len(set(v)) > 1) for k, v in groups.items() if len(v) >= 2}
-    for broadcast in (True, False):
-        got = {(r.site_no, r.date_time.replace(tzinfo=UTC)): (r.n_rows, r.n_versions, r.is_revision)
-               for r in duplicate_reading_keys(df, broadcast_keys=broadcast).collect()}
-        assert got == want
+    got = {(r.site_no, r.date_time.replace(tzinfo=UTC)): (r.n_rows, r.n_versions, r.is_revision)
+           for r in duplicate_reading_keys(df).collect()}
+    assert got == want
 
 
 def test_select_readings_date_bounds_are_utc_days(spark):

@@ -19,6 +19,7 @@ class _Conf:
 class _Context:
     def __init__(self):
         self.dir = None
+        self.master = "local[4]"
         self.registered = None
 
     def getCheckpointDir(self):
