@@ -22,7 +22,7 @@ from gaugeflow.llm.tokens import hash_words, text_slices
 from gaugeflow.llm.training import fold
 from gaugeflow.plans.common import write_and_reload
 
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 2 << 20
 BLOCKS_PER_TRIE = 4
 DISCOUNT = 0.75
 #: Words before the first and after the last of each text.
