@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.tokens import hash_words, text_bytes
+from gaugeflow.plans.common import write_and_reload
 
 #: Elements without text of the article, and elements without any text.
 FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "iframe", "noscript"}
@@ -177,9 +178,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
         _read_pages, "page_id long, url string, blocks array<string>, kinds array<int>")
     read = read.withColumn("host", F.coalesce(host, F.lit("")))
     sizes = (pages.select(F.coalesce(host, F.lit("")).alias("host")).groupBy("host")
-             .agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("parts")))
-    return (read.join(sizes, "host")
-            .withColumn("part", F.pmod(F.xxhash64("page_id"), F.col("parts")))
+             .agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("parts")).where("parts > 1"))
+    # Written first, so that Spark plans the join from its size and need not deal the pages by host alone.
+    large = write_and_reload(pages.sparkSession, sizes, "large-hosts")
+    return (read.join(large, "host", "left")
+            .withColumn("part", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1))))
+            .repartition("host", "part")
             .groupBy("host", "part")
             .applyInPandas(lambda _, group: _main_text(group),
                            "page_id long, url string, text string, n_chars long"))
