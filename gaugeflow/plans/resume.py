@@ -101,7 +101,9 @@ def run_resumable_rollups(spark: SparkSession, readings: DataFrame, out_dir: str
          .partitionBy("bucket", "grain").parquet(f"{out_dir}/data"))
         written = (spark.read.schema(DATA_SCHEMA).parquet(f"{out_dir}/data")
                    .where(F.col("bucket") == b).select("bucket", "site_no").distinct())
-        written.coalesce(1).write.mode("append").parquet(f"{out_dir}/_ledger")
+        # A group without stations gets a row too, so that no later run repeats it.
+        entry = spark.createDataFrame([(b,)], "bucket INT").join(written, "bucket", "left")
+        entry.coalesce(1).write.mode("append").parquet(f"{out_dir}/_ledger")
         log.info("station group %d of %d finished", b + 1, n_buckets)
         ran += 1
     return ran

@@ -5,9 +5,9 @@ header and some unnamed columns.  Spark's CSV reader cannot open zip archives,
 so archives are listed with the ``binaryFile`` source and each task unzips
 its archives and splits them into text fields with pandas' C parser; types
 are then cast in the JVM.  Spark packs archives into tasks by file size up to
-``spark.sql.files.maxPartitionBytes``, and each archive member is parsed and
-handed back in chunks of ``CHUNK_LINES`` lines, so a task's memory is bounded
-by that packing size and one member's text, never by the number of archives.
+``spark.sql.files.maxPartitionBytes``, and each archive member is unpacked,
+parsed and handed back in chunks of ``CHUNK_LINES`` lines, so a task's memory is
+bounded by the packed archives it reads and one chunk, never by a member's text.
 """
 
 from __future__ import annotations
@@ -42,9 +42,9 @@ def _unzip_rows(skip_lines: int, n_columns: int, encoding: str, chunk_lines: int
                     for member in archive.namelist():
                         if member.endswith("/"):
                             continue
-                        text = archive.read(member).decode(encoding)
-                        # The C parser keeps quoted line breaks inside a field.
-                        chunks = pd.read_csv(io.StringIO(text), skiprows=skip_lines, header=0,
+                        # Unpacked as it is parsed; line breaks in quotes reach the parser unchanged.
+                        text = io.TextIOWrapper(archive.open(member), encoding, newline="")
+                        chunks = pd.read_csv(text, skiprows=skip_lines, header=0,
                                              names=names, usecols=range(n_columns), dtype=str,
                                              keep_default_na=False, skip_blank_lines=True,
                                              index_col=False, chunksize=chunk_lines)
