@@ -25,11 +25,16 @@ HIT_SCHEMA = ("doc_id long, item_id long, doc_start long, item_start long, "
               "n_words long, n_equal long")
 
 
+def fold_case(texts: pa.Array) -> pa.Array:
+    """Texts in a form that is the same for every way to write their letters, such as SS and the German sharp s."""
+    return pa.array([t and t.upper().casefold() for t in texts.to_pylist()], pa.large_string())
+
+
 class BenchmarkIndex:
     """Word and window hashes of a block of benchmark texts."""
 
     def __init__(self, ids: list, texts: list[str]):
-        words = hash_words(*text_bytes(pa.array(texts, pa.string())), ALNUM_BYTES, lower=True)
+        words = hash_words(*text_bytes(fold_case(pa.array(texts, pa.string()))), ALNUM_BYTES)
         self.ids, self.words, self.offsets = ids, words.hashes, words.offsets
         owners = words.owners()
         self.tables = []
@@ -67,8 +72,8 @@ def best_run(equal: np.ndarray, least_equal: float) -> tuple[int, int]:
 
 def _find(batches: Iterable[pa.RecordBatch], index: BenchmarkIndex, least_words: int,
           least_equal: float) -> Iterator[pa.RecordBatch]:
-    for rows, data, at in text_slices(batches):
-        words = hash_words(data, at, ALNUM_BYTES, lower=True)
+    for rows, _, _ in text_slices(batches):
+        words = hash_words(*text_bytes(fold_case(rows.column("text"))), ALNUM_BYTES)
         owners = words.owners()
         found: dict[tuple[int, int], tuple] = {}
         pairs = [np.stack(hit) for hit in index.hits(words.hashes, owners)]
@@ -112,7 +117,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_words: int =
                        least_equal: float = LEAST_EQUAL, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Documents (doc_id, text) that hold a passage of a benchmark item (item_id, text).
 
-    Words are runs of letters and digits, A-Z lower-cased. One row per document
+    Words are runs of letters and digits, compared without case. One row per document
     and item with an aligned stretch of at least ``least_words`` words of which
     the share ``least_equal`` is equal: where it starts in both, its length and
     the number of equal words; of several stretches the one with most equal words.

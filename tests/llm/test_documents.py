@@ -133,6 +133,15 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert contamination.find_contamination(df, benchmark.limit(0)).isEmpty()
 
 
+def test_passages_are_found_in_capitals_of_any_letters(spark):
+    items = ["él señor über straße été λόγος ciónñ año größe où ação çok naïve", "ÉTÉ ÑANDÚ ÖL ÄRA ÜBEL ÇA ÎLE ÔTÉ ÀME ÈRE ÊTRE ŒUVRE"]
+    texts = [items[0].upper(), items[1].lower(), items[0].title()]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = contamination.find_contamination(df, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["n_equal"]) for r in found) == [(0, 0, 13), (1, 1, 12), (2, 0, 13)]
+
+
 def test_rule_figures_equal_brute_force(docs):
     for r in host_rules.judge_documents(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         text = r["text"] or ""
