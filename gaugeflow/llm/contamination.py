@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.llm.tokens import ALNUM_BYTES, hash_words, text_bytes, text_slices, windows
 
-#: Places of a twelve-word window that count; every pair of replaced words escapes some mask.
-MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 6, 7, 9), (0, 2, 5, 6, 10, 11), (0, 4, 7, 8, 9, 11))
+#: Places of a twelve-word window that count. In every stretch of twelve words or more of which
+#: four fifths are equal, some mask meets equal words only.
+MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 6, 7, 9), (0, 2, 5, 6, 10, 11), (0, 4, 7, 8, 9, 11), (0, 1, 3, 4, 6, 8))
 LEAST_WORDS = 12
 LEAST_EQUAL = 0.8
 BLOCK_BYTES = 16 << 20
@@ -58,16 +59,18 @@ class BenchmarkIndex:
             yield np.repeat(at, n), places[np.repeat(low, n) + step]
 
 
-def best_run(equal: np.ndarray, least_equal: float) -> tuple[int, int]:
-    """Start and end of the stretch in which equal words most outweigh the others.
+def best_run(equal: np.ndarray, least_words: int, least_equal: float) -> tuple[int, int]:
+    """Start and end of the longest stretch of ``least_words`` or more of which the share ``least_equal`` is equal.
 
-    An unequal word costs what keeps the share of equal words near ``least_equal`` or above.
+    Both are 0 where no stretch is. A stretch has that share if the sum of equal words
+    less the share, taken from the first word on, is no lower at its end than at its start.
     """
-    gain = np.where(equal, 1.0, -least_equal / (1 - least_equal))
-    sums = np.concatenate([[0.0], np.cumsum(gain)])
-    rise = sums - np.minimum.accumulate(sums)
-    end = int(rise.argmax())
-    return int(sums[:end + 1].argmin()), end
+    sums = np.concatenate([[0], np.cumsum(equal)]) - least_equal * np.arange(len(equal) + 1)
+    # The first start with a sum as low as that of each end; the margin is for rounding.
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums - 1e-6)
+    length = np.arange(len(sums)) - starts
+    end = int(length.argmax())
+    return (int(starts[end]), end) if length[end] >= max(least_words, 1) else (0, 0)
 
 
 def _find(batches: Iterable[pa.RecordBatch], index: BenchmarkIndex, least_words: int,
@@ -85,9 +88,9 @@ def _find(batches: Iterable[pa.RecordBatch], index: BenchmarkIndex, least_words:
             low = max(index.offsets[item], words.offsets[doc] - shift)
             high = min(index.offsets[item + 1], words.offsets[doc + 1] - shift)
             equal = words.hashes[low + shift:high + shift] == index.words[low:high]
-            start, end = best_run(equal, least_equal)
+            start, end = best_run(equal, least_words, least_equal)
             same = int(equal[start:end].sum())
-            if end - start >= least_words and same >= least_equal * (end - start):
+            if end > start:
                 run = (same, -(low + start + shift - words.offsets[doc]),
                        -(low + start - index.offsets[item]), end - start)
                 found[doc, item] = max(run, found.get((doc, item), run))
@@ -120,7 +123,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_words: int =
     Words are runs of letters and digits, compared without case. One row per document
     and item with an aligned stretch of at least ``least_words`` words of which
     the share ``least_equal`` is equal: where it starts in both, its length and
-    the number of equal words; of several stretches the one with most equal words.
+    the number of equal words. Of several stretches of one alignment the longest counts,
+    of several alignments that with most equal words.
     Null and shorter texts match nothing. Rows that repeat are reported each.
     The benchmark is broadcast in blocks of bounded size; the documents are
     scanned once for each block and never shuffled.

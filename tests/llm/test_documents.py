@@ -1,6 +1,7 @@
 """Operators on small made-up documents, against brute-force versions."""
 
 import collections
+import itertools
 import math
 import random
 import re
@@ -142,6 +143,29 @@ def test_passages_are_found_in_capitals_of_any_letters(spark):
     assert sorted((r["doc_id"], r["item_id"], r["n_equal"]) for r in found) == [(0, 0, 13), (1, 1, 12), (2, 0, 13)]
 
 
+def test_short_passages_are_found_with_any_fifth_of_their_words_replaced(spark):
+    texts, items, pairs = [], [], []
+    for n in (12, 13, 15, 16):
+        item = [f"item{n}word{k}" for k in range(n)]
+        for places in itertools.chain.from_iterable(itertools.combinations(range(n), k) for k in range(1, n // 5 + 1)):
+            pairs.append((len(texts), len(items)))
+            texts.append("before " + " ".join("new" if k in places else w for k, w in enumerate(item)) + " after")
+        items.append(" ".join(item))
+    texts += [" ".join(items[0].split()[:9] + ["new"] * 9), " ".join(items[0].split()[:11])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.find_contamination(df, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == pairs
+
+
+def test_longest_stretch_equals_brute_force():
+    draw = np.random.default_rng(3)
+    for _ in range(300):
+        equal = draw.random(draw.integers(0, 40)) < draw.choice([0.5, 0.75, 0.9])
+        fit = [j - i for i in range(len(equal)) for j in range(i + 12, len(equal) + 1) if 5 * equal[i:j].sum() >= 4 * (j - i)]
+        start, end = contamination.best_run(equal, 12, 0.8)
+        assert end - start == max(fit, default=0) and 5 * equal[start:end].sum() >= 4 * (end - start)
+
+
 def test_rule_figures_equal_brute_force(docs):
     for r in host_rules.judge_documents(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         text = r["text"] or ""
