@@ -119,8 +119,9 @@ def _read_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["page_id", "url", "blocks", "kinds"])
 
 
-def repeated_words(words: np.ndarray, pages: np.ndarray, run: int, least_pages: int) -> np.ndarray:
-    """Mark the words of the stream inside runs of ``run`` words that ``least_pages`` distinct pages hold.
+def repeated_words(words: np.ndarray, pages: np.ndarray, contents: np.ndarray, run: int,
+                   least_pages: int) -> np.ndarray:
+    """Mark the words of the stream inside runs of ``run`` words that ``least_pages`` distinct contents hold.
 
     Suffixes are ranked by their first word, then by twice as many again and again;
     suffixes of equal rank share a run.
@@ -135,7 +136,7 @@ def repeated_words(words: np.ndarray, pages: np.ndarray, run: int, least_pages:
         pairs = rank[:len(rank) - step] * (len(words) + 1) + rank[step:]
         rank, size = np.unique(pairs, return_inverse=True)[1].astype(np.int64), size + step
     same = np.flatnonzero(pages[:n] == pages[run - 1:])
-    holders = np.unique(rank[same] * (int(pages.max()) + 1) + pages[same]) // (int(pages.max()) + 1)
+    holders = np.unique(rank[same] * (int(contents.max()) + 1) + contents[same]) // (int(contents.max()) + 1)
     often = np.bincount(holders, minlength=int(rank.max()) + 1) >= least_pages
     starts = same[often[rank[same]]]
     for k in range(run):
@@ -150,11 +151,13 @@ def _main_text(group: pd.DataFrame) -> pd.DataFrame:
     kinds = np.array([k for kinds in group["kinds"] for k in kinds], int)
     words = hash_words(*text_bytes(pa.array(texts, pa.string())), lower=True)
     owners = words.owners()
-    least = max(LEAST_PAGES, int(np.ceil(PAGE_SHARE * len(group))))
-    covered = repeated_words(words.hashes, page[owners], RUN_WORDS, least)
+    # Pages of equal text count once, so copies of an article don't make it furniture.
+    content, distinct = pd.factorize(pd.Series([tuple(b) for b in group["blocks"]], dtype=object))
+    least = max(LEAST_PAGES, int(np.ceil(PAGE_SHARE * len(distinct))))
+    covered = repeated_words(words.hashes, page[owners], content[page[owners]], RUN_WORDS, least)
     share = np.bincount(owners, covered, len(texts)) / np.maximum(np.diff(words.offsets), 1)
     marked = np.bincount(page, kinds == ARTICLE, len(group)) > 0
-    keep = (share <= MOST_COVERED) & ((kinds == ARTICLE) | ~marked[page])
+    keep = (kinds == ARTICLE) | ~marked[page] & (share <= MOST_COVERED)
     kept: list[list[str]] = [[] for _ in range(len(group))]
     for i in np.flatnonzero(keep):
         kept[page[i]].append(texts[i])
