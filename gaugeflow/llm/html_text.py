@@ -24,13 +24,18 @@ from gaugeflow.plans.common import write_and_reload
 #: Elements without text of the article, and elements without any text.
 FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "iframe", "noscript"}
 RAW_TAGS = ("script", "style", "template", "textarea", "title", "svg", "head")
-#: Words of a class, id or role that mark furniture.
+#: Names in a class, id or role that mark furniture.
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "login", "masthead",
     "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
     "promoted", "related", "replies", "reply", "search", "share", "sharing", "sidebar", "signup", "social",
     "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: A name made of these and the words above marks furniture too, such as site-footer; has-sidebar does not.
+PLACE_WORDS = {
+    "area", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "global", "group", "inner",
+    "item", "items", "links", "list", "main", "outer", "page", "panel", "posts", "primary", "secondary", "section",
+    "site", "slot", "top", "unit", "wrap", "wrapper"}
 ARTICLE_TAGS = {"article", "main"}
 INLINE_TAGS = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font",
                "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong",
@@ -52,20 +57,51 @@ PAGE_SHARE, LEAST_PAGES = 0.5, 4
 PAGES_PER_GROUP = 512
 
 
+def names_furniture(attributes: str) -> bool:
+    """Whether a whole name in the class, id or role of an element marks furniture."""
+    for value in NAMES.findall(attributes):
+        for name in "".join(value).lower().split():
+            words = set(re.findall(r"[a-z]+", name))
+            if words & FURNITURE_WORDS and words <= FURNITURE_WORDS | PLACE_WORDS:
+                return True
+    return False
+
+
 def page_blocks(page: str) -> list[tuple[str, int]]:
     """Blocks of visible text outside marked furniture, each with whether an article element holds it.
 
-    An element left open ends with the element around it.
+    An element that holds the page's article is no furniture, whatever its name. Articles
+    inside furniture, such as comments, stay hidden where the page has text in another one.
+    """
+    shown: set[int] = set()
+    blocks, filled, around = _read_blocks(page, shown)
+    for tag in ("main", "article"):
+        if tag in around and tag not in filled:
+            least = min(map(len, around[tag]))
+            shown = shown.union(*(places for places in around[tag] if len(places) == least))
+            blocks, filled, around = _read_blocks(page, shown)
+    return blocks
+
+
+def _read_blocks(page: str, shown: set[int]) -> tuple[list[tuple[str, int]], set[str], dict[str, list[set[int]]]]:
+    """Blocks of a page in which the elements that start at the places ``shown`` are no furniture.
+
+    Also the article tags with visible text, and for each hidden article element the
+    places of the elements that hide it. An element left open ends with the element around it.
     """
     blocks: list[tuple[str, int]] = []
     pieces: list[str] = []
-    opened: list[tuple[str, bool, bool]] = []
+    opened: list[tuple[str, bool, bool, int]] = []
+    filled: set[str] = set()
+    around: dict[str, list[set[int]]] = {}
     hidden = inside = 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
             blocks.append((text, ARTICLE if inside else OTHER))
+            if inside and len(filled) < len(ARTICLE_TAGS):
+                filled.update(name for name, _, holds, _ in opened if holds)
         pieces.clear()
 
     last = 0
@@ -79,33 +115,35 @@ def page_blocks(page: str) -> list[tuple[str, int]]:
                 pieces.append(" ")
             continue
         if found[2]:
-            names = [name for name, _, _ in opened]
+            names = [name for name, _, _, _ in opened]
             if tag not in names:
                 continue
             if tag not in INLINE_TAGS:
                 close()
             while True:
-                name, hides, holds = opened.pop()
+                name, hides, holds, _ = opened.pop()
                 hidden, inside = hidden - hides, inside - holds
                 if name == tag:
                     break
             continue
         if opened and tag not in INLINE_TAGS and (opened[-1][0] == "p" or opened[-1][0] == tag in UNCLOSED_TAGS):
             close()
-            _, hides, holds = opened.pop()
+            _, hides, holds, _ = opened.pop()
             hidden, inside = hidden - hides, inside - holds
-        words = {w for v in NAMES.findall(found[4]) for w in re.split(r"[^a-z]+", "".join(v).lower())}
-        hides = (tag in FURNITURE_TAGS or tag == "header" and not inside
-                 or tag not in ARTICLE_TAGS | {"body", "html"} and bool(words & FURNITURE_WORDS))
+        hides = found.start() not in shown and (
+            tag in FURNITURE_TAGS or tag == "header" and not inside
+            or tag not in ARTICLE_TAGS | {"body", "html"} and names_furniture(found[4]))
+        if hidden and tag in ARTICLE_TAGS:
+            around.setdefault(tag, []).append({place for _, hiding, _, place in opened if hiding})
         if tag not in INLINE_TAGS or hides:
             close()
         if tag not in VOID_TAGS and not found[4].rstrip().endswith("/"):
-            opened.append((tag, hides, tag in ARTICLE_TAGS))
+            opened.append((tag, hides, tag in ARTICLE_TAGS, found.start()))
             hidden, inside = hidden + hides, inside + (tag in ARTICLE_TAGS)
     if not hidden:
         pieces.append(page[last:])
     close()
-    return blocks
+    return blocks, filled, around
 
 
 def _read_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
