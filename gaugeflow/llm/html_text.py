@@ -1,9 +1,9 @@
-"""Extract the main text of web pages, with what a host repeats found by suffix sorting.
+"""Extract the main text of web pages, without what a host repeats.
 
-Markup tells most of a page's furniture: menus, footers, adverts, comments. The rest
-shows by repetition. The words of a host's pages are joined into one stream, its
-suffixes are sorted, and long runs of words that begin suffixes of many distinct
-pages are marked. Blocks that such runs cover are furniture too; unique runs stay.
+Markup tells most of a page's furniture: menus, footers, adverts, comments. Where a
+page marks no article, the rest shows by repetition: runs of six words are counted
+over all pages of a host, and blocks that runs of several distinct pages cover are
+furniture too. A longer repeated passage is covered by the runs in it.
 """
 
 from __future__ import annotations
@@ -13,12 +13,11 @@ import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.tokens import hash_words, text_bytes
+from gaugeflow.llm.tokens import Words, hash_words, mix, text_bytes, windows
 from gaugeflow.plans.common import write_and_reload
 
 #: Elements without text of the article, and elements without any text.
@@ -52,9 +51,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 ARTICLE, OTHER = 1, 0
 RUN_WORDS = 6
 MOST_COVERED = 0.8
-#: Share of a host's pages, and their least number, on which a run is furniture.
-PAGE_SHARE, LEAST_PAGES = 0.5, 4
-PAGES_PER_GROUP = 512
+#: Number of distinct pages of a host from which on a run is furniture.
+LEAST_PAGES = 4
 
 
 def names_furniture(attributes: str) -> bool:
@@ -147,87 +145,90 @@ def _read_blocks(page: str, shown: set[int]) -> tuple[list[tuple[str, int]], set
 
 
 def _read_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each page that marks its article, and the blocks outside articles of every page."""
     for batch in batches:
         for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-            blocks = [page_blocks(page or "") for page in rows.column("html").to_pylist()]
+            pages = [page_blocks(page or "") for page in rows.column("html").to_pylist()]
+            articles = [[t for t, kind in blocks if kind == ARTICLE] for blocks in pages]
             yield pa.RecordBatch.from_arrays(
                 [rows.column("page_id"), rows.column("url"),
-                 pa.array([[t for t, _ in b] for b in blocks], pa.list_(pa.string())),
-                 pa.array([[k for _, k in b] for b in blocks], pa.list_(pa.int32()))],
-                ["page_id", "url", "blocks", "kinds"])
+                 pa.array(["\n\n".join(texts) if texts else None for texts in articles], pa.string()),
+                 pa.array([[t for t, kind in blocks if kind == OTHER] for blocks in pages], pa.list_(pa.string()))],
+                ["page_id", "url", "text", "blocks"])
 
 
-def repeated_words(words: np.ndarray, pages: np.ndarray, contents: np.ndarray, run: int,
-                   least_pages: int) -> np.ndarray:
-    """Mark the words of the stream inside runs of ``run`` words that ``least_pages`` distinct contents hold.
+def block_runs(blocks: list[str], host: int) -> tuple[Words, np.ndarray]:
+    """Words of a page's blocks, and the hash of the host and the run that starts at each word."""
+    words = hash_words(*text_bytes(pa.array(blocks, pa.string())), lower=True)
+    return words, mix(windows(words.hashes, range(RUN_WORDS)) ^ np.uint64(host % 2**64)).view(np.int64)
 
-    Suffixes are ranked by their first word, then by twice as many again and again;
-    suffixes of equal rank share a run.
-    """
-    n = len(words) - run + 1
-    covered = np.zeros(len(words), bool)
-    if n <= 0:
-        return covered
-    rank, size = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
-    while size < run:
-        step = min(size, run - size)
-        pairs = rank[:len(rank) - step] * (len(words) + 1) + rank[step:]
-        rank, size = np.unique(pairs, return_inverse=True)[1].astype(np.int64), size + step
-    same = np.flatnonzero(pages[:n] == pages[run - 1:])
-    holders = np.unique(rank[same] * (int(contents.max()) + 1) + contents[same]) // (int(contents.max()) + 1)
-    often = np.bincount(holders, minlength=int(rank.max()) + 1) >= least_pages
-    starts = same[often[rank[same]]]
-    for k in range(run):
-        covered[starts + k] = True
-    return covered
-
-
-def _main_text(group: pd.DataFrame) -> pd.DataFrame:
-    """Join the blocks that stay of each page of one host."""
-    page = np.repeat(np.arange(len(group)), [len(b) for b in group["blocks"]])
-    texts = [t for blocks in group["blocks"] for t in blocks]
-    kinds = np.array([k for kinds in group["kinds"] for k in kinds], int)
-    words = hash_words(*text_bytes(pa.array(texts, pa.string())), lower=True)
-    owners = words.owners()
-    # Pages of equal text count once, so copies of an article don't make it furniture.
-    content, distinct = pd.factorize(pd.Series([tuple(b) for b in group["blocks"]], dtype=object))
-    least = max(LEAST_PAGES, int(np.ceil(PAGE_SHARE * len(distinct))))
-    covered = repeated_words(words.hashes, page[owners], content[page[owners]], RUN_WORDS, least)
-    share = np.bincount(owners, covered, len(texts)) / np.maximum(np.diff(words.offsets), 1)
-    marked = np.bincount(page, kinds == ARTICLE, len(group)) > 0
-    keep = (kinds == ARTICLE) | ~marked[page] & (share <= MOST_COVERED)
-    kept: list[list[str]] = [[] for _ in range(len(group))]
-    for i in np.flatnonzero(keep):
-        kept[page[i]].append(texts[i])
-    text = ["\n\n".join(blocks) for blocks in kept]
-    return pd.DataFrame({"page_id": group["page_id"], "url": group["url"], "text": text,
-                         "n_chars": [len(t) for t in text]})
+
+def _list_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each distinct run of each page."""
+    for batch in batches:
+        for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+            runs = [np.unique(block_runs(blocks, host)[1]) for blocks, host in
+                    zip(rows.column("blocks").to_pylist(), rows.column("host").to_pylist())]
+            page = pa.array(np.repeat(np.arange(len(runs)), [len(r) for r in runs]))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("row").take(page), rows.column("content").take(page),
+                 rows.column("marked").take(page), pa.array(np.concatenate(runs))],
+                ["row", "content", "marked", "run"])
+
+
+def own_text(blocks: list[str], host: int, repeated: list[int] | None) -> str:
+    """Join the blocks that the repeated runs of a page don't cover."""
+    if repeated:
+        words, runs = block_runs(blocks, host)
+        covered = np.zeros(len(words.hashes), bool)
+        starts = np.flatnonzero(np.isin(runs, np.array(repeated, np.int64)))
+        for k in range(RUN_WORDS):
+            covered[starts + k] = True
+        share = np.bincount(words.owners(), covered, len(blocks)) / np.maximum(np.diff(words.offsets), 1)
+        blocks = [text for text, part in zip(blocks, share) if part <= MOST_COVERED]
+    return "\n\n".join(blocks)
+
+
+def _join_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
+            texts = [own_text(*page) for page in
+                     zip(*(rows.column(name).to_pylist() for name in ("blocks", "host", "repeated")))]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("page_id"), rows.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of each row of ``pages`` (page_id, url, html): page_id, url, text, n_chars.
 
-    Where a page marks its article, only that is read; elsewhere all blocks that
-    are not furniture. Character references are decoded, white space in a block
-    becomes one space, and blocks are joined by an empty line. A null or empty
-    page has the empty text; repeated rows are kept. Pages without a host form a
-    group of their own. Large hosts are cut into groups of some hundred pages, so
-    none is held in one task.
+    Where a page marks its article, that is its text; elsewhere all blocks that are not
+    furniture. Character references are decoded, white space in a block becomes one
+    space, and blocks are joined by an empty line. A null or empty page has the empty
+    text; repeated rows are kept. Pages without a host count as one host. Pages of equal
+    text count once, so copies of a page don't make it furniture. The runs of a host are
+    counted by hash, so no task holds a host.
     """
-    host = F.regexp_extract(F.lower("url"), r"^[a-z]+://([^/?#]+)", 1)
-    read = pages.select("page_id", "url", "html").mapInArrow(
-        _read_pages, "page_id long, url string, blocks array<string>, kinds array<int>")
-    read = read.withColumn("host", F.coalesce(host, F.lit("")))
-    sizes = (pages.select(F.coalesce(host, F.lit("")).alias("host")).groupBy("host")
-             .agg(F.ceil(F.count("*") / PAGES_PER_GROUP).alias("parts")).where("parts > 1"))
-    # Written first, so that Spark plans the join from its size and need not deal the pages by host alone.
-    large = write_and_reload(pages.sparkSession, sizes, "large-hosts")
-    return (read.join(large, "host", "left")
-            .withColumn("part", F.pmod(F.xxhash64("page_id"), F.coalesce("parts", F.lit(1))))
-            .repartition("host", "part")
-            .groupBy("host", "part")
-            .applyInPandas(lambda _, group: _main_text(group),
-                           "page_id long, url string, text string, n_chars long"))
+    spark = pages.sparkSession
+    host = F.coalesce(F.regexp_extract(F.lower("url"), r"^[a-z]+://([^/?#]+)", 1), F.lit(""))
+    read = (pages.select("page_id", "url", "html")
+            .mapInArrow(_read_pages, "page_id long, url string, text string, blocks array<string>")
+            .select("*", F.xxhash64(host).alias("host"), F.xxhash64("text", "blocks").alias("content"),
+                    F.col("text").isNotNull().alias("marked"), F.monotonically_increasing_id().alias("row")))
+    # Written, so that pages are read once and their row numbers stay.
+    read = write_and_reload(spark, read, "page-blocks")
+    runs = (read.where(F.size("blocks") > 0).select("row", "host", "content", "marked", "blocks")
+            .mapInArrow(_list_runs, "row long, content long, marked boolean, run long"))
+    often = runs.groupBy("run").agg(F.count_distinct("content").alias("n")).where(F.col("n") >= LEAST_PAGES)
+    # Both written first, so that Spark plans the joins from their sizes.
+    often = write_and_reload(spark, often.select("run"), "repeated-runs")
+    found = (runs.where("NOT marked").join(often, "run", "left_semi")
+             .groupBy("row").agg(F.collect_list("run").alias("repeated")))
+    found = write_and_reload(spark, found, "runs-of-pages")
+    other = (read.where("NOT marked").select("row", "page_id", "url", "host", "blocks").join(found, "row", "left")
+             .select("page_id", "url", "host", "blocks", "repeated")
+             .mapInArrow(_join_blocks, "page_id long, url string, text string"))
+    return (read.where("marked").select("page_id", "url", "text").unionByName(other)
+            .withColumn("n_chars", F.length("text").cast("long")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
