@@ -15,24 +15,48 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def select_range(df: DataFrame, first: str, last: str, *extra: str) -> DataFrame:
-    """Keep the inclusive run of columns from ``first`` to ``last``, plus ``extra``."""
-    cols = df.columns
-    i, j = cols.index(first), cols.index(last)
-    return df.select(*cols[i:j + 1], *extra)
-
+def column_run(columns: Sequence[str], first: str, last: str) -> list[str]:
+    """The inclusive run of ``columns`` from ``first`` to ``last``; unknown or reversed names are an error."""
+    unknown = [c for c in (first, last) if c not in columns]
+    if unknown:
+        raise ValueError(f"no column {', '.join(unknown)}")
+    run = list(columns[columns.index(first):columns.index(last) + 1])
+    if not run:
+        raise ValueError(f"{last} comes before {first}")
+    return run
+
+
+def columns_at(columns: Sequence[str], positions: Sequence[int]) -> list[str]:
+    """The columns at 1-based positions; positions outside the table are an error."""
+    outside = [p for p in positions if not 1 <= p <= len(columns)]
+    if outside:
+        raise ValueError(f"no column at position {outside[0]}: the table has {len(columns)}")
+    return [columns[p - 1] for p in positions]
+
+
+def rename_leading(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rename the leading ``len(names)`` columns in order.
+
+    More names than columns, or names that Spark takes as equal (it ignores
+    case), are an error.
+    """
+    if len(names) > len(df.columns):
+        raise ValueError(f"{len(names)} names for {len(df.columns)} columns")
+    new = [*names, *df.columns[len(names):]]
+    if len({name.lower() for name in new}) < len(new):
+        raise ValueError(f"equal column names in {new}")
+    return df.toDF(*new)
 
-def select_positions(df: DataFrame, positions: Sequence[int]) -> DataFrame:
-    """Keep columns by 1-based position."""
-    cols = df.columns
-    return df.select(*[cols[p - 1] for p in positions])
 
+def trim_columns(df: DataFrame, positions: Sequence[int], first: str, last: str,
+                 names: Sequence[str] = ()) -> DataFrame:
+    """Columns at ``positions``, then the run from ``first`` to ``last``, the leading ones renamed.
 
-def rename_positions(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Rename the leading ``len(names)`` columns in order."""
-    cols = list(df.columns)
-    cols[:len(names)] = list(names)
-    return df.toDF(*cols)
+    A column chosen twice appears once, at its first place.  Only the kept
+    columns are read from the table's files.
+    """
+    chosen = dict.fromkeys([*columns_at(df.columns, positions), *column_run(df.columns, first, last)])
+    return rename_leading(df.select(*[f"`{c}`" for c in chosen]), names)
 
 
 def snake_case(name: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import count_null, count_null_or_nan
 from gaugeflow.functions.calendar import month_start_date, utc_clock, water_year
-from gaugeflow.functions.timeparse import parse_mdy_hms
+from gaugeflow.functions.timeparse import nan_to_null, parse_mdy_hms
 from gaugeflow.operators.stations import series_long
 from gaugeflow.sources.tables import READING_CODES
 
@@ -85,6 +85,40 @@ def column_profile_approx(df: DataFrame,
                     F.col("_q")[2].alias("q3"), "mean", "max", "n_missing"))
 
 
+PROFILE_STATISTICS = ("min", "q1", "median", "mean", "q3", "max")
+
+
+def table_profile(df: DataFrame, table_name: str, columns: Sequence[str],
+                  keys: Sequence[str] = ("site_no",)) -> DataFrame:
+    """One row per key, number or date column and statistic, its value typed like the column.
+
+    NaN counts as missing.  Statistics of dates are days: a mean or quartile
+    between two days gives the earlier one.  Equal values are counted before the
+    quartiles are taken, so what a group holds in memory grows with its distinct
+    values, not its rows.
+    """
+    dates = {name for name, kind in df.dtypes if kind == "date"}
+    items = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.lit(c in dates).alias("_is_date"),
+        (F.unix_date(c).cast("double") if c in dates else nan_to_null(F.col(c).cast("double"))).alias("value"))
+        for c in columns])
+    counted = df.select(*keys, F.inline(items)).groupBy(*keys, "column_name", "_is_date", "value").agg(
+        F.count(F.lit(1)).alias("_n"))
+    known = F.col("value").isNotNull()
+    stats = counted.groupBy(*keys, "column_name", "_is_date").agg(
+        F.min("value").alias("min"), F.max("value").alias("max"),
+        F.percentile("value", list(QUARTILES), F.col("_n")).alias("_q"),
+        (F.sum(F.col("value") * F.col("_n")) / F.sum(F.when(known, F.col("_n")))).alias("mean"),
+        F.coalesce(F.sum(F.when(~known, F.col("_n"))), F.lit(0)).alias("n_missing"))
+    stats = stats.withColumns({"q1": F.col("_q")[0], "median": F.col("_q")[1], "q3": F.col("_q")[2]})
+    rows = [F.struct(F.lit(name).alias("statistic"), F.when(~F.col("_is_date"), F.col(name)).alias("number_value"),
+                     F.when(F.col("_is_date"), F.date_from_unix_date(F.floor(name).cast("int"))).alias("date_value"))
+            for name in PROFILE_STATISTICS]
+    rows.append(F.struct(F.lit("n_missing").alias("statistic"), F.col("n_missing").cast("double").alias("number_value"),
+                         F.lit(None).cast("date").alias("date_value")))
+    return stats.select(F.lit(table_name).alias("table_name"), *keys, "column_name", F.inline(F.array(*rows)))
+
+
 def site_water_year_coverage(readings: DataFrame) -> DataFrame:
     """Rows, days with data, missing values and time span per station and water year.
 

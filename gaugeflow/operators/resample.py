@@ -86,7 +86,12 @@ def station_rollups(readings: DataFrame, skip_nulls: bool = False,
     rolled up from its sums and counts, which keeps them means of the raw
     readings.
     """
-    hourly = hourly_partials(readings, keys, ts_col, measures)
+    return rollups_from_hours(hourly_partials(readings, keys, ts_col, measures), skip_nulls, keys, measures)
+
+
+def rollups_from_hours(hourly: DataFrame, skip_nulls: bool = False, keys: tuple[str, ...] = ("site_no",),
+                       measures=ROLLUP_MEASURES) -> DataFrame:
+    """The rollups of :func:`station_rollups` from what :func:`hourly_partials` returned."""
     parts = [_finish(hourly, "hour", keys, measures, skip_nulls)]
     for grain in ("day", "month"):
         parts.append(_finish(_roll_up(hourly, grain, keys, measures), grain, keys, measures,

@@ -10,7 +10,7 @@ unevenly the lines are spread over weirs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import count_null_or_nan
@@ -89,3 +89,23 @@ def daily_flow(flow_rows: DataFrame, keys: tuple[str, ...] = ("site_no",)) -> Da
     keeps its highest flow.
     """
     return flow_rows.groupBy(*keys, "day").agg(F.max("flow").alias("flow"))
+
+
+def gap_free_daily_stage(daily_stage: DataFrame, keys: tuple[str, ...] = ("site_no",)) -> DataFrame:
+    """One row per weir and calendar day of its measured record, outages bridged by straight lines.
+
+    ``gap_days`` is 0 on a measured day and otherwise the number of days without
+    a measurement between the two measured days around it.  Each measured day
+    generates the days up to the next one, so the absent days need no join.
+    """
+    w = Window.partitionBy(*keys).orderBy("day")
+    measured = (daily_stage.where("max_stage IS NOT NULL").select(*keys, "day", "max_stage")
+                .withColumn("_next", F.lead("max_stage").over(w))
+                .withColumn("_days", F.coalesce(F.datediff(F.lead("day").over(w), "day"), F.lit(1))))
+    days = measured.select("*", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)).alias("_k"))
+    line = F.col("max_stage") + (F.col("_next") - F.col("max_stage")) * F.col("_k") / F.col("_days")
+    # Rounding must not leave the range of the two measured stages.
+    within = F.greatest(F.least("max_stage", "_next"), F.least(line, F.greatest("max_stage", "_next")))
+    return days.select(*keys, F.date_add("day", F.col("_k")).alias("day"),
+                       F.when(F.col("_k") == 0, F.col("max_stage")).otherwise(within).alias("stage"),
+                       F.when(F.col("_k") == 0, 0).otherwise(F.col("_days") - 1).cast("long").alias("gap_days"))

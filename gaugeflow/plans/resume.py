@@ -1,21 +1,20 @@
 """Station rollups that can be stopped and resumed without redoing finished work.
 
 Stations are split into ``n_buckets`` groups by a hash of the site code.
-A first pass copies the readings once into ``staged/bucket=<b>``, a write
-with no shuffle, so each group later reads only its own folder instead of
-rescanning all readings; a ``_staged`` marker written after the copy lets a
-restart skip it.  Each group is then one unit of work: its rollups are
-written with dynamic partition overwrite into ``data/bucket=<b>/grain=<g>``,
-and only then is a ledger entry listing the group's finished stations
-appended to ``_ledger``.  A restart reads the ledger and skips finished
-groups; a group that was cut off before its ledger entry is simply
-overwritten.  Readers see a group only once it is in the ledger, so partial
-output is never visible.
-
-Total input read is two passes whatever the number of groups, so the groups
-can be made small (many groups) for fine-grained restarts.  A station that
-holds a large share of all readings makes its group large, but each group is
-an ordinary distributed aggregation, never one task.
+A first pass over the readings reduces them to sums and counts per station and
+hour and writes these into ``staged/bucket=<b>``: a small fraction of the
+readings, from which days and months add up exactly.  A ``_staged`` marker
+written after it lets a restart skip the pass.  Each group is then one unit of
+work: its rollups are written with dynamic partition overwrite into
+``data/bucket=<b>/grain=<g>``, and only then is a ledger entry listing the
+group's finished stations appended to ``_ledger``.  A restart reads the ledger
+and skips finished groups; a group that was cut off before its ledger entry is
+simply overwritten.  Readers see a group only once it is in the ledger, so
+partial output is never visible.
+
+The readings are read once, whatever the number of groups and restarts, so the
+groups can be made small (many groups) for fine-grained restarts.  A station
+that holds a large share of all readings is reduced to its hours in the scan.
 """
 
 from __future__ import annotations
@@ -24,13 +23,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
-from gaugeflow.operators.resample import station_rollups
+from gaugeflow.operators.resample import hourly_partials, rollups_from_hours
 from gaugeflow.plans.common import prepare
 from gaugeflow.session import new_run_dir
 from gaugeflow.sources import tables
+from gaugeflow.streaming.sources import read_written
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +37,9 @@ DATA_SCHEMA = ("site_no STRING, bucket_start TIMESTAMP_NTZ, n_readings BIGINT, "
                "bucket INT, grain STRING")
 LEDGER_SCHEMA = "bucket INT, site_no STRING"
 MARKER_SCHEMA = "n_buckets INT"
-STAGED_SCHEMA = T.StructType(tables.SCHEMAS["uv_readings"].fields
-                             + [T.StructField("bucket", T.IntegerType())])
+STAGED_SCHEMA = ("site_no STRING, bucket_start TIMESTAMP_NTZ, n_readings BIGINT, "
+                 + "".join(f"{name}__sum DOUBLE, {name}__n BIGINT, " for _, name in tables.ROLLUP_MEASURES)
+                 + "bucket INT")
 
 
 def station_bucket(n_buckets: int):
@@ -49,30 +48,24 @@ def station_bucket(n_buckets: int):
 
 def finished_buckets(spark: SparkSession, out_dir: str) -> set[int]:
     """Groups recorded in the ledger (at most ``n_buckets`` small rows)."""
-    try:
-        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{out_dir}/_ledger")
-        return {r.bucket for r in ledger.select("bucket").distinct().collect()}
-    except AnalysisException:
-        return set()
+    ledger = read_written(spark, LEDGER_SCHEMA, f"{out_dir}/_ledger")
+    return {r.bucket for r in ledger.select("bucket").distinct().collect()}
 
 
 def staged_groups(spark: SparkSession, out_dir: str) -> int | None:
-    """Number of groups of a finished staging copy, or None if there is none."""
-    try:
-        return spark.read.schema(MARKER_SCHEMA).parquet(f"{out_dir}/_staged").first()[0]
-    except (AnalysisException, TypeError):
-        return None
+    """Number of groups of a finished first pass, or None if there is none."""
+    marker = read_written(spark, MARKER_SCHEMA, f"{out_dir}/_staged").first()
+    return marker and marker[0]
 
 
-def stage_readings(spark: SparkSession, readings: DataFrame, out_dir: str,
-                   n_buckets: int) -> None:
-    """Copy the readings once into one folder per station group, then mark it."""
+def stage_hours(spark: SparkSession, readings: DataFrame, out_dir: str, n_buckets: int) -> None:
+    """Write the hourly sums and counts once, one folder per station group, then mark them."""
     staged = staged_groups(spark, out_dir)
     if staged == n_buckets:
         return
     if staged is not None:
         raise ValueError(f"{out_dir} was staged with {staged} groups, not {n_buckets}")
-    (readings.withColumn("bucket", station_bucket(n_buckets))
+    (hourly_partials(readings).withColumn("bucket", station_bucket(n_buckets)).hint("rebalance", "bucket")
      .write.mode("overwrite").partitionBy("bucket").parquet(f"{out_dir}/staged"))
     spark.createDataFrame([(n_buckets,)], MARKER_SCHEMA).write.mode("overwrite").parquet(
         f"{out_dir}/_staged")
@@ -85,7 +78,7 @@ def run_resumable_rollups(spark: SparkSession, readings: DataFrame, out_dir: str
     ``max_buckets`` limits the groups done in this run (for incremental runs);
     the next run continues where this one stopped.
     """
-    stage_readings(spark, readings, out_dir, n_buckets)
+    stage_hours(spark, readings, out_dir, n_buckets)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{out_dir}/staged")
     done = finished_buckets(spark, out_dir)
     ran = 0
@@ -96,7 +89,7 @@ def run_resumable_rollups(spark: SparkSession, readings: DataFrame, out_dir: str
             break
         # The bucket filter prunes to the group's staged folder.
         part = staged.where(F.col("bucket") == b).drop("bucket")
-        (station_rollups(part).withColumn("bucket", F.lit(b))
+        (rollups_from_hours(part).withColumn("bucket", F.lit(b))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "grain").parquet(f"{out_dir}/data"))
         written = (spark.read.schema(DATA_SCHEMA).parquet(f"{out_dir}/data")

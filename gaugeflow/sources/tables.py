@@ -46,6 +46,12 @@ def _reading_fields():
 
 SCHEMAS: dict[str, T.StructType] = {
     "uv_readings": T.StructType(_reading_fields()),
+    "uv_deliveries": T.StructType([
+        T.StructField("site_no", T.StringType()),
+        T.StructField("received_at", T.TimestampType()),
+        T.StructField("date_time", T.TimestampType()),
+        *[T.StructField(column, T.DoubleType()) for column, _ in ROLLUP_MEASURES],
+    ]),
     "weir_stage": T.StructType([
         T.StructField("site_no", T.StringType()),
         T.StructField("date_text", T.StringType()),

@@ -1,2 +1,2 @@
-"""Structured Streaming jobs: stage ingest, daily means, hourly means and inundation updates,
-and snapshots of the update logs the current tables are read from."""
+"""Structured Streaming jobs: stage ingest, daily and hourly means, late readings, crest alerts and
+inundation updates."""

@@ -7,8 +7,7 @@ State therefore holds one small row per station-day.  Each micro-batch emits
 the days it changed (update mode); ``foreachBatch`` writes them into an
 update log under ``batch=<id>`` with overwrite, so a replayed batch replaces
 its own output instead of doubling it.  The current table is the latest
-update of each station-day; snapshots of the log
-(:mod:`gaugeflow.streaming.update_log`) keep that read bounded.
+update of each station-day.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from gaugeflow.functions.calendar import utc_clock
 from gaugeflow.session import new_run_dir, use_utc
 from gaugeflow.sources.tables import ROLLUP_MEASURES
 from gaugeflow.streaming.sources import run_to_end, table_stream
-from gaugeflow.streaming.update_log import read_latest, write_snapshot
+from gaugeflow.streaming.update_log import read_latest, write_updates
 
 RESULT_COLUMNS = ["site_no", "day", "n_readings", "mean_temp", "mean_discharge", "mean_stage"]
 
@@ -37,17 +36,11 @@ def daily_partials(readings: DataFrame) -> DataFrame:
     return partial.select("site_no", "day", "n_readings", *means)
 
 
-def _write_updates(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-    return write
-
-
 def start_daily_means(readings_stream: DataFrame, out_dir: str, checkpoint_dir: str,
                       available_now: bool = True) -> StreamingQuery:
     writer = (daily_partials(readings_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_write_updates(out_dir)))
+              .foreachBatch(write_updates(out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -56,15 +49,9 @@ RESULT_SCHEMA = ("site_no STRING, day DATE, n_readings BIGINT, mean_temp DOUBLE,
                  "mean_discharge DOUBLE, mean_stage DOUBLE")
 
 
-def read_current(spark: SparkSession, out_dir: str, snapshot_dir: str | None = None) -> DataFrame:
-    """The latest update of each station-day (newest snapshot plus later batches)."""
-    return read_latest(spark, out_dir, RESULT_SCHEMA, ("site_no", "day"), RESULT_COLUMNS,
-                       snapshot_dir)
-
-
-def snapshot_daily_means(spark: SparkSession, out_dir: str, snapshot_dir: str) -> int:
-    """Fold the update log into a snapshot so reads stop growing with its history."""
-    return write_snapshot(spark, out_dir, RESULT_SCHEMA, ("site_no", "day"), snapshot_dir)
+def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest update of each station-day."""
+    return read_latest(spark, out_dir, RESULT_SCHEMA, ("site_no", "day")).select(*RESULT_COLUMNS)
 
 
 def stream_daily_means(spark: SparkSession, landing_dir: str, out_dir: str | None = None,

@@ -38,7 +38,7 @@ from gaugeflow.operators.inundation import DEFAULT_CREST, DEFAULT_TAIL_FLOW, INU
 from gaugeflow.operators.weir import DEFAULT_FILL, tag_bypass_flow, tag_weir_stage
 from gaugeflow.session import new_run_dir, use_utc
 from gaugeflow.streaming.sources import run_to_end, table_stream
-from gaugeflow.streaming.update_log import read_latest, write_snapshot
+from gaugeflow.streaming.update_log import read_latest, write_updates
 
 EVENT_SCHEMA = "site_no STRING, day DATE, kind STRING, value DOUBLE"
 STATE_SCHEMA = ("days ARRAY<INT>, has_flow ARRAY<BOOLEAN>, flow ARRAY<DOUBLE>, "
@@ -147,32 +147,20 @@ def inundation_updates(values: DataFrame, crest: float = DEFAULT_CREST,
         GroupStateTimeout.NoTimeout)
 
 
-def _write_updates(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
-    return write
-
-
 def start_inundation_update(stage_stream: DataFrame, flow_stream: DataFrame, out_dir: str,
                             checkpoint_dir: str, available_now: bool = True,
                             **params) -> StreamingQuery:
     updates = inundation_updates(weir_day_values(stage_stream, flow_stream), **params)
     writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(_write_updates(out_dir)))
+              .foreachBatch(write_updates(out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_current(spark: SparkSession, out_dir: str, snapshot_dir: str | None = None) -> DataFrame:
-    """The latest emitted row of each weir-day (newest snapshot plus later batches)."""
-    return read_latest(spark, out_dir, OUTPUT_SCHEMA, ("site_no", "day"), INUNDATION_COLUMNS,
-                       snapshot_dir)
-
-
-def snapshot_inundation_updates(spark: SparkSession, out_dir: str, snapshot_dir: str) -> int:
-    """Fold the update log into a snapshot so reads stop growing with its history."""
-    return write_snapshot(spark, out_dir, OUTPUT_SCHEMA, ("site_no", "day"), snapshot_dir)
+def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest emitted row of each weir-day."""
+    return read_latest(spark, out_dir, OUTPUT_SCHEMA, ("site_no", "day")).select(*INUNDATION_COLUMNS)
 
 
 def stream_inundation_update(spark: SparkSession, landing_dir: str, out_dir: str | None = None,

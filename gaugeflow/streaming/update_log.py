@@ -1,84 +1,33 @@
-"""Update logs of the streaming tables, and snapshots that keep reads bounded.
+"""Update logs: how a stream keeps a table current in plain files.
 
-A streaming job that keeps a table current writes each micro-batch's changed
-rows to ``<log>/batch=<id>``, overwriting on replay.  The current table is the
-row of the latest batch per key.  Read from the log alone, that costs the
-whole history; a snapshot folds every batch up to an id into one table, and
-readers then combine the latest snapshot with the later batches only.
-
-Snapshots go to new folders ``<snapshots>/upto=<id>`` and a small ``_upto``
-marker names the newest; a crash before the marker is rewritten leaves the
-previous snapshot in use, and a missing marker makes readers fall back to the
-full log, so a read is always complete.  Nothing is ever removed: retention
-of old batches and snapshots is left to the storage rules of the shared
-folder.
+Each micro-batch's changed rows go to ``<log>/batch=<id>``, overwriting on
+replay, so a restart neither loses nor repeats any.  The current table holds, per
+key, the rows of the latest batch that has the key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gaugeflow.streaming.sources import read_written
 
-MARKER_SCHEMA = "upto BIGINT"
-
-
-def _with_batch(schema_ddl: str) -> str:
-    return f"{schema_ddl}, batch BIGINT"
-
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row of the highest ``batch`` per key (batch column kept)."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+def write_updates(log_dir: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes each micro-batch into the log."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+    return write
 
 
-def snapshot_upto(spark: SparkSession, snapshot_dir: str) -> int | None:
-    """Last batch folded into the newest snapshot, or None without one."""
-    try:
-        return spark.read.schema(MARKER_SCHEMA).parquet(f"{snapshot_dir}/_upto").first()[0]
-    except (AnalysisException, TypeError):
-        return None
-
-
-def _latest_rows(spark: SparkSession, log_dir: str, schema_ddl: str, keys: Sequence[str],
-                 snapshot_dir: str | None, upto_batch: int | None = None) -> DataFrame:
-    log = read_written(spark, _with_batch(schema_ddl), log_dir)
+def read_latest(spark: SparkSession, log_dir: str, schema_ddl: str, keys: Sequence[str],
+                upto_batch: int | None = None) -> DataFrame:
+    """The rows of each key's latest batch; of the batches up to ``upto_batch``, if given."""
+    log = read_written(spark, f"{schema_ddl}, batch BIGINT", log_dir)
     if upto_batch is not None:
+        # The batch is a folder name, so this filter prunes folders.
         log = log.where(F.col("batch") <= upto_batch)
-    done = snapshot_upto(spark, snapshot_dir) if snapshot_dir else None
-    if done is None:
-        return latest_per_key(log, keys)
-    snap = spark.read.schema(_with_batch(schema_ddl)).parquet(f"{snapshot_dir}/upto={done}")
-    # The batch column is a folder name in the log, so this filter prunes folders.
-    return latest_per_key(snap.unionByName(log.where(F.col("batch") > done)), keys)
-
-
-def read_latest(spark: SparkSession, log_dir: str, schema_ddl: str, keys: Sequence[str],
-                columns: Sequence[str], snapshot_dir: str | None = None) -> DataFrame:
-    """The current table: newest snapshot (if any) plus the batches after it."""
-    return _latest_rows(spark, log_dir, schema_ddl, keys, snapshot_dir).select(*columns)
-
-
-def write_snapshot(spark: SparkSession, log_dir: str, schema_ddl: str, keys: Sequence[str],
-                   snapshot_dir: str) -> int:
-    """Fold the log up to its latest committed batch into a new snapshot; return that id.
-
-    Batches committed while the snapshot is written stay out of it and are
-    read from the log afterwards.
-    """
-    log = spark.read.schema(_with_batch(schema_ddl)).parquet(log_dir)
-    upto = log.agg(F.max("batch")).first()[0]
-    if upto is None:
-        raise ValueError(f"{log_dir} holds no batches")
-    if snapshot_upto(spark, snapshot_dir) == upto:
-        return upto
-    rows = _latest_rows(spark, log_dir, schema_ddl, keys, snapshot_dir, upto_batch=upto)
-    rows.write.mode("overwrite").parquet(f"{snapshot_dir}/upto={upto}")
-    spark.createDataFrame([(upto,)], MARKER_SCHEMA).write.mode("overwrite").parquet(
-        f"{snapshot_dir}/_upto")
-    return upto
+    newest = F.max("batch").over(Window.partitionBy(*keys))
+    return log.withColumn("_newest", newest).where("batch = _newest").drop("_newest", "batch")

@@ -9,7 +9,7 @@ import math
 
 import duckdb
 
-TABLES = ("uv_readings", "weir_stage", "bypass_flow", "daily_values", "sites",
+TABLES = ("uv_readings", "uv_deliveries", "weir_stage", "bypass_flow", "daily_values", "sites",
           "parameter_codes")
 
 

@@ -7,8 +7,10 @@ compares with the batch job over all files landed.
 
 from __future__ import annotations
 
+import collections
 import datetime
 import os
+import random
 import time
 
 import pyarrow as pa
@@ -18,10 +20,11 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.inundation import inundation_days
 from gaugeflow.operators.weir import bypass_flow_days, weir_stage_readings
 from gaugeflow.sources.tables import SCHEMAS
-from gaugeflow.streaming.daily_means import (daily_partials, read_current, snapshot_daily_means,
-                                             stream_daily_means)
+from gaugeflow.streaming.crest_alerts import alert_changes, stream_crest_alerts
+from gaugeflow.streaming.daily_means import daily_partials, stream_daily_means
 from gaugeflow.streaming.hourly_watermark import stream_hourly_means_watermark
 from gaugeflow.streaming.inundation_update import stream_inundation_update
+from gaugeflow.streaming.late_readings import hourly_means_late_readings
 from gaugeflow.streaming.weir_ingest import read_ingested, stream_weir_ingest
 from helpers import bag_difference
 
@@ -141,18 +144,109 @@ def test_inundation_update_recomputes_days_after_a_late_row(spark, tmp_path):
     assert counter == [0, 1, 2, 3, 1, 2, 1, 2, 0, 1]
 
 
-def test_daily_means_read_from_a_snapshot_and_later_batches(spark, tmp_path):
-    landing, out, snaps = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "snaps")
+def plain_alerts(lines, crest=33.5):
+    """Alerts by walking through each site's largest stage per time."""
+    stages = {}
+    for site, text, point, *_ in lines:
+        if point is not None:
+            time_ = datetime.datetime.strptime(text, "%m/%d/%Y %H:%M:%S")
+            stages[site, time_] = max(point, stages.get((site, time_), point))
+    alerts = []
+    last_site, run = None, None
+    for (site, time_), stage in sorted(stages.items()):
+        if site != last_site:
+            last_site, run = site, None
+        if stage >= crest:
+            if run is None:
+                run = [site, time_, None, stage, 0]
+                alerts.append(run)
+            run[3], run[4] = max(run[3], stage), run[4] + 1
+        elif run:
+            run[2], run = time_, None
+    return [tuple(a) for a in alerts]
+
+
+def test_alerts_are_given_and_withdrawn_as_lines_arrive(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
     landing.mkdir()
-    t0 = datetime.datetime(2002, 6, 1, 12, 0, tzinfo=UTC)
-    land(landing, "uv_readings", 1, [reading("S1", t0, 10.0, 100.0, 2.0)])
-    stream_daily_means(spark, str(landing), out).collect()
-    snapshot_daily_means(spark, f"{out}/updates", snaps)
-    land(landing, "uv_readings", 2, [reading("S1", t0 + datetime.timedelta(hours=1), 12.0,
-                                             300.0, 4.0),
-                                     reading("S2", t0, None, 5.0, None)])
-    stream_daily_means(spark, str(landing), out).collect()
-    got = read_current(spark, f"{out}/updates", snaps)
-    expected = daily_partials(all_rows(spark, landing, "uv_readings"))
-    report = bag_difference(expected.collect(), got.collect())
-    assert not report, report
+
+    def line(hour, point):  # hours count from 22:00 on the last day of a month
+        t = datetime.datetime(2006, 1, 31, 22) + datetime.timedelta(hours=hour)
+        return stage_line("W1", f"{t.month}/{t.day}/{t.year} {t.hour}:00:00", point)
+
+    def alerts(rows):
+        start = datetime.datetime(2006, 1, 31, 22)
+        hours = lambda t: t and int((t - start).total_seconds() / 3600)
+        return sorted((hours(r.start_time), hours(r.end_time), r.peak_stage, r.n_times) for r in rows.collect())
+
+    land(landing, "weir_stage", 1, [line(0, 34.0), line(1, 35.0), line(4, 33.5), line(5, 30.0)])
+    assert alerts(stream_crest_alerts(spark, str(landing), out)) == [(0, 5, 35.0, 3)]
+    # A late low stage splits the alert across the month's end.
+    land(landing, "weir_stage", 2, [line(2, 33.4)])
+    assert alerts(stream_crest_alerts(spark, str(landing), out)) == [(0, 2, 35.0, 2), (4, 5, 33.5, 1)]
+    # The same hour again, now at the crest, joins it; a later rise has no end yet.
+    land(landing, "weir_stage", 3, [line(2, 36.0), line(9, 33.5), line(8, None)])
+    assert alerts(stream_crest_alerts(spark, str(landing), out)) == [(0, 5, 36.0, 4), (9, None, 33.5, 1)]
+    changes = alert_changes(spark, out, 1)
+    assert alerts(changes.where("change = 'withdrawn'")) == [(0, 2, 35.0, 2), (4, 5, 33.5, 1)]
+    assert alerts(changes.where("change = 'given'")) == [(0, 5, 36.0, 4), (9, None, 33.5, 1)]
+
+
+def test_alerts_do_not_depend_on_the_order_of_arrival(spark, tmp_path):
+    draw = random.Random(21)
+    lines = []
+    for _ in range(400):
+        t = datetime.datetime(2006, 2, 20) + datetime.timedelta(hours=draw.randrange(400))
+        lines.append(stage_line(draw.choice(["W1", "W2"]), f"{t.month}/{t.day}/{t.year} {t.hour}:00:00",
+                                draw.choice([33.4, 33.5, 34.0, 32.0, None])))
+    for run in range(2):
+        landing, out = tmp_path / f"landing{run}", str(tmp_path / f"out{run}")
+        landing.mkdir()
+        draw.shuffle(lines)
+        for n in range(4):
+            land(landing, "weir_stage", n, lines[n::4])
+            if n == 1:
+                stream_crest_alerts(spark, str(landing), out, max_files_per_trigger=1)
+        got = stream_crest_alerts(spark, str(landing), out, max_files_per_trigger=1)
+        assert sorted(map(tuple, got.collect())) == sorted(plain_alerts(lines))
+
+
+def test_late_readings_and_hourly_means_add_up_to_the_deliveries(spark, tmp_path):
+    draw = random.Random(22)
+    t0 = datetime.datetime(2012, 3, 1, tzinfo=UTC)
+    minutes = lambda n: datetime.timedelta(minutes=n)
+    rows = []
+    for site, delay in (("S1", 0), ("S2", 90 * 24 * 60)):  # the second delivers all months later
+        for i in range(150):
+            late = draw.choice([0, 0, 0, 0, 500, 3000])
+            received = t0 + minutes(30 * i + 20 - 30 * i % 120 + 120 + late + delay)
+            rows.append((site, received, t0 + minutes(30 * i), draw.choice([None, 5.0, 7.0]), 1.0 * i, None))
+    rows += rows[:5]
+    newest = {}
+    for r in rows:
+        before = [o[2] for o in rows if o[0] == r[0] and o[1] < r[1]]
+        newest[r[:2]] = max(before, default=None)
+    hour_end = lambda t: t.replace(minute=0) + minutes(60)
+    is_late = lambda r: newest[r[:2]] is not None and hour_end(r[2]) + minutes(360) <= newest[r[:2]]
+    want = collections.Counter((*r, newest[r[:2]]) for r in rows if is_late(r))
+    hours = collections.defaultdict(list)
+    for r in rows:
+        if not is_late(r):
+            hours[r[0], r[2].replace(minute=0, tzinfo=None)].append(r)
+    assert len(want) > 5
+    for run in range(2):
+        landing, out = tmp_path / f"landing{run}", str(tmp_path / f"out{run}")
+        landing.mkdir()
+        draw.shuffle(rows)
+        for n in range(3):
+            land(landing, "uv_deliveries", n, rows[n::3])
+            if n == 0:
+                hourly_means_late_readings(spark, str(landing), out)
+        late = hourly_means_late_readings(spark, str(landing), out, max_files_per_trigger=1).collect()
+        utc = lambda v: v.astimezone(UTC) if isinstance(v, datetime.datetime) else v
+        assert collections.Counter(tuple(utc(v) for v in r) for r in late) == want
+        means = {(r.site_no, r.hour_start): r for r in spark.read.parquet(f"{out}/hourly_means").collect()}
+        assert {k: r.n_readings for k, r in means.items()} == {k: len(v) for k, v in hours.items()}
+        for key, found in hours.items():
+            temps = [r[3] for r in found]
+            assert means[key].mean_temp == (None if None in temps else sum(temps) / len(temps))

@@ -1,40 +1,25 @@
-"""Snapshots of a streaming update log: reads with and without them agree."""
+"""Update logs: each key's latest batch counts, all of its rows and no others."""
 
 from __future__ import annotations
 
-import datetime
+from gaugeflow.streaming.update_log import read_latest, write_updates
 
-from gaugeflow.streaming.update_log import read_latest, snapshot_upto, write_snapshot
+SCHEMA = "site_no STRING, part INT, value DOUBLE"
 
-SCHEMA = "site_no STRING, day DATE, value DOUBLE"
-KEYS = ("site_no", "day")
-D = datetime.date
 
+def test_latest_batch_of_each_key(spark, tmp_path):
+    log = str(tmp_path / "log")
 
-def _batch(spark, log, batch_id, rows):
-    spark.createDataFrame(rows, SCHEMA).write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    def current(upto=None):
+        return sorted((tuple(r) for r in read_latest(spark, log, SCHEMA, ("site_no",), upto).collect()), key=str)
 
-
-def _current(spark, log, snaps=None):
-    return sorted(tuple(r) for r in
-                  read_latest(spark, log, SCHEMA, KEYS, ["site_no", "day", "value"], snaps)
-                  .collect())
-
-
-def test_snapshots_keep_the_latest_row_per_key(spark, tmp_path):
-    log, snaps = str(tmp_path / "log"), str(tmp_path / "snaps")
-    _batch(spark, log, 0, [("W1", D(2000, 1, 1), 1.0), ("W1", D(2000, 1, 2), 2.0)])
-    _batch(spark, log, 1, [("W1", D(2000, 1, 2), 3.0), ("W2", D(2000, 1, 1), None)])
-    assert snapshot_upto(spark, snaps) is None
-    assert _current(spark, log, snaps) == _current(spark, log)
-    assert write_snapshot(spark, log, SCHEMA, KEYS, snaps) == 1
-    assert write_snapshot(spark, log, SCHEMA, KEYS, snaps) == 1
-    _batch(spark, log, 2, [("W1", D(2000, 1, 1), 4.0), ("W3", D(2000, 1, 5), 5.0)])
-    want = [("W1", D(2000, 1, 1), 4.0), ("W1", D(2000, 1, 2), 3.0),
-            ("W2", D(2000, 1, 1), None), ("W3", D(2000, 1, 5), 5.0)]
-    assert _current(spark, log) == want
-    assert _current(spark, log, snaps) == want
-    assert write_snapshot(spark, log, SCHEMA, KEYS, snaps) == 2
-    _batch(spark, log, 3, [("W2", D(2000, 1, 1), 6.0)])
-    assert _current(spark, log, snaps) == _current(spark, log)
-    assert ("W2", D(2000, 1, 1), 6.0) in _current(spark, log, snaps)
+    assert current() == []
+    write = write_updates(log)
+    batches = [[("W1", 1, 1.0), ("W1", 2, 2.0), ("W2", 1, 5.0)], [("W1", 1, 3.0), (None, 1, 7.0)]]
+    for batch_id, rows in enumerate(batches):
+        write(spark.createDataFrame(rows, SCHEMA).coalesce(1), batch_id)
+    want = [("W1", 1, 3.0), ("W2", 1, 5.0)]
+    assert [r for r in current() if r[0]] == want
+    write(spark.createDataFrame(batches[1], SCHEMA), 1)  # a replayed batch replaces itself
+    assert [r for r in current() if r[0]] == want
+    assert current(0) == sorted(batches[0])
