@@ -12,9 +12,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.llm.tokens import ALNUM_BYTES, hash_words, text_bytes, text_slices, windows
+from gaugeflow.llm.tokens import Words, hash_words, text_bytes, text_slices, windows
 
 #: Places of a twelve-word window that count. In every stretch of twelve words or more of which
 #: four fifths are equal, some mask meets equal words only.
@@ -26,37 +27,83 @@ HIT_SCHEMA = ("doc_id long, item_id long, doc_start long, item_start long, "
               "n_words long, n_equal long")
 
 
+#: What parts words, and letters of scripts without spaces, which are words each.
+BETWEEN_WORDS = r"[^\pL\pM\pN]+"
+SINGLE_LETTERS = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
 def fold_case(texts: pa.Array) -> pa.Array:
     """Texts in a form that is the same for every way to write their letters, such as SS and the German sharp s."""
     return pa.array([t and t.upper().casefold() for t in texts.to_pylist()], pa.large_string())
 
 
+def find_words(texts: pa.Array) -> Words:
+    """Runs of letters and digits in texts, whatever their case and the punctuation around them."""
+    parted = pc.replace_substring_regex(fold_case(texts), BETWEEN_WORDS, " ")
+    return hash_words(*text_bytes(pc.replace_substring_regex(parted, SINGLE_LETTERS, r" \1 ")))
+
+
+def _ranges(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each ``low`` to below its ``high``, and the index of the range of each."""
+    n = high - low
+    owner = np.repeat(np.arange(len(n)), n)
+    return owner, low[owner] + np.arange(len(owner)) - (np.cumsum(n) - n)[owner]
+
+
+class WindowTable:
+    """Places of the benchmark's windows under one mask, by hash and then by the hash of the window before."""
+
+    def __init__(self, words: np.ndarray, owners: np.ndarray, mask: tuple[int, ...]):
+        self.mask = mask
+        keys = windows(words, mask)
+        places = np.flatnonzero(owners[:len(keys)] == owners[mask[-1]:]) if len(keys) else np.zeros(0, np.int64)
+        self.keys, rank = np.unique(keys[places], return_inverse=True)
+        # The first window of a text has none before it; the last rank stands for that.
+        before = np.full(len(places), len(self.keys))
+        later = np.flatnonzero((np.diff(places, prepend=-2) == 1) & (owners[places] == owners[places - 1]))
+        before[later] = rank[later - 1]
+        pair = rank * (len(self.keys) + 1) + before
+        order = np.argsort(pair, kind="stable")
+        self.pairs, self.places = pair[order], places[order]
+        self.seen = np.zeros(1 << 20, bool)
+        self.seen[self.keys >> np.uint64(44)] = True
+
+    def _rank(self, keys: np.ndarray) -> np.ndarray:
+        """Rank of each hash among those of the table, -1 if it isn't there."""
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, at, -1)
+
+    def hits(self, hashes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of word places, in the documents and the benchmark, where windows begin to hash alike.
+
+        Where the windows before hash alike too, the pair adds nothing: it lies on the
+        same alignment. So a shared passage gives one pair, and a word repeated in
+        both texts as many as there are alignments, not pairs of places.
+        """
+        own = windows(hashes, self.mask)
+        at = np.flatnonzero(self.seen[own >> np.uint64(44)])
+        at = at[owners[at] == owners[at + self.mask[-1]]]
+        if not len(self.keys) or not len(at):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        rank = self._rank(own[at])
+        at, rank = at[rank >= 0], rank[rank >= 0]
+        before = np.where((at > 0) & (owners[at] == owners[at - 1]), self._rank(own[at - 1]), -1)
+        step = len(self.keys) + 1
+        low, high = np.searchsorted(self.pairs, rank * step), np.searchsorted(self.pairs, (rank + 1) * step)
+        same = np.where(before >= 0, np.searchsorted(self.pairs, rank * step + before), high)
+        after = np.where(before >= 0, np.searchsorted(self.pairs, rank * step + before, "right"), high)
+        first, one = _ranges(low, same)
+        second, two = _ranges(after, high)
+        return np.concatenate([at[first], at[second]]), self.places[np.concatenate([one, two])]
+
+
 class BenchmarkIndex:
     """Word and window hashes of a block of benchmark texts."""
 
     def __init__(self, ids: list, texts: list[str]):
-        words = hash_words(*text_bytes(fold_case(pa.array(texts, pa.string()))), ALNUM_BYTES)
+        words = find_words(pa.array(texts, pa.string()))
         self.ids, self.words, self.offsets = ids, words.hashes, words.offsets
-        owners = words.owners()
-        self.tables = []
-        for mask in MASKS:
-            keys = windows(self.words, mask)
-            inside = np.flatnonzero(owners[:len(keys)] == owners[mask[-1]:]) if len(keys) else keys
-            inside = inside[np.argsort(keys[inside], kind="stable")].astype(np.int64)
-            seen = np.zeros(1 << 20, bool)
-            seen[keys[inside] >> np.uint64(44)] = True
-            self.tables.append((mask, keys[inside], inside, seen))
-
-    def hits(self, hashes: np.ndarray, owners: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of word positions, in the documents and the benchmark, where windows hash alike."""
-        for mask, keys, places, seen in self.tables:
-            own = windows(hashes, mask)
-            at = np.flatnonzero(seen[own >> np.uint64(44)])
-            at = at[owners[at] == owners[at + mask[-1]]]
-            low, high = np.searchsorted(keys, own[at]), np.searchsorted(keys, own[at], "right")
-            n = high - low
-            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            yield np.repeat(at, n), places[np.repeat(low, n) + step]
+        self.tables = [WindowTable(self.words, words.owners(), mask) for mask in MASKS]
 
 
 def best_run(equal: np.ndarray, least_words: int, least_equal: float) -> tuple[int, int]:
@@ -76,10 +123,10 @@ def best_run(equal: np.ndarray, least_words: int, least_equal: float) -> tuple[i
 def _find(batches: Iterable[pa.RecordBatch], index: BenchmarkIndex, least_words: int,
           least_equal: float) -> Iterator[pa.RecordBatch]:
     for rows, _, _ in text_slices(batches):
-        words = hash_words(*text_bytes(fold_case(rows.column("text"))), ALNUM_BYTES)
+        words = find_words(rows.column("text"))
         owners = words.owners()
         found: dict[tuple[int, int], tuple] = {}
-        pairs = [np.stack(hit) for hit in index.hits(words.hashes, owners)]
+        pairs = [np.stack(table.hits(words.hashes, owners)) for table in index.tables]
         here, there = np.concatenate(pairs, axis=1)
         items = np.searchsorted(index.offsets, there, "right") - 1
         # One check for each document, item and alignment.
@@ -120,7 +167,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_words: int =
                        least_equal: float = LEAST_EQUAL, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Documents (doc_id, text) that hold a passage of a benchmark item (item_id, text).
 
-    Words are runs of letters and digits, compared without case. One row per document
+    Words are runs of letters and digits, compared without case; in scripts without
+    spaces each letter is one. One row per document
     and item with an aligned stretch of at least ``least_words`` words of which
     the share ``least_equal`` is equal: where it starts in both, its length and
     the number of equal words. Of several stretches of one alignment the longest counts,

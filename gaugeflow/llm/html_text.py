@@ -9,7 +9,9 @@ furniture too. A longer repeated passage is covered by the runs in it.
 from __future__ import annotations
 
 import html
+import itertools
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,8 +23,10 @@ from gaugeflow.llm.tokens import Words, hash_words, mix, text_bytes, windows
 from gaugeflow.plans.common import write_and_reload
 
 #: Elements without text of the article, and elements without any text.
-FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "iframe", "noscript"}
-RAW_TAGS = ("script", "style", "template", "textarea", "title", "svg", "head")
+FURNITURE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu", "iframe", "noscript",
+                  "svg", "template"}
+#: Elements without visible text that end only at their own end tag, whatever they hold.
+RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>]|\Z)", re.I) for tag in ("script", "style", "textarea", "title")}
 #: Names in a class, id or role that mark furniture.
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment",
@@ -43,14 +47,18 @@ INLINE_TAGS = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "
 UNCLOSED_TAGS = {"dd", "dt", "li", "option", "td", "th", "tr"}
 VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
+#: A comment, a declaration or a tag with its attributes; each ends at the latest where the page ends.
+#: Nothing in it is read twice, so broken markup costs no more time than any other.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW_TAGS) + r")\b[^>]*>.*?(?:</\1\s*>|(?=<body\b)|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)"
+    r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"?|'[^']*+'?|[^\s>]*+))*+)>?)", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 ARTICLE, OTHER = 1, 0
 RUN_WORDS = 6
 MOST_COVERED = 0.8
+#: Share of a page's visible text from which on marked articles are its main text, and not teasers.
+LEAST_MARKED = 0.2
 #: Number of distinct pages of a host from which on a run is furniture.
 LEAST_PAGES = 4
 
@@ -65,6 +73,19 @@ def names_furniture(attributes: str) -> bool:
     return False
 
 
+def read_markup(page: str) -> Iterator[tuple[str, int, bool, str, str]]:
+    """Stretches of text, each with the tag after it: text, place, whether it is an end tag, name and attributes."""
+    at = 0
+    while found := MARKUP.search(page, at):
+        tag = (found[2] or "").lower()
+        yield page[at:found.start()], found.start(), bool(found[1]), tag, found[3] or ""
+        at = found.end()
+        if tag in RAW_ENDS and not found[1]:
+            end = RAW_ENDS[tag].search(page, at)
+            at = end.start() if end else len(page)
+    yield page[at:], len(page), False, "", ""
+
+
 def page_blocks(page: str) -> list[tuple[str, int]]:
     """Blocks of visible text outside marked furniture, each with whether an article element holds it.
 
@@ -75,86 +96,99 @@ def page_blocks(page: str) -> list[tuple[str, int]]:
     blocks, filled, around = _read_blocks(page, shown)
     for tag in ("main", "article"):
         if tag in around and tag not in filled:
-            least = min(map(len, around[tag]))
-            shown = shown.union(*(places for places in around[tag] if len(places) == least))
+            shown = shown | around[tag][1]
             blocks, filled, around = _read_blocks(page, shown)
     return blocks
 
 
-def _read_blocks(page: str, shown: set[int]) -> tuple[list[tuple[str, int]], set[str], dict[str, list[set[int]]]]:
+def _read_blocks(page: str, shown: set[int]) -> tuple[list[tuple[str, int]], set[str], dict[str, tuple[int, set[int]]]]:
     """Blocks of a page in which the elements that start at the places ``shown`` are no furniture.
 
-    Also the article tags with visible text, and for each hidden article element the
-    places of the elements that hide it. An element left open ends with the element around it.
+    Also the article tags with visible text, and for each article tag the places of the
+    elements that hide its least hidden ones, after how many hide each of these. An
+    element left open ends with the element around it.
     """
     blocks: list[tuple[str, int]] = []
     pieces: list[str] = []
-    opened: list[tuple[str, bool, bool, int]] = []
+    opened: list[tuple[str, bool]] = []
+    names: Counter[str] = Counter()
+    hiding: list[int] = []
+    holding: list[str] = []
     filled: set[str] = set()
-    around: dict[str, list[set[int]]] = {}
-    hidden = inside = 0
+    around: dict[str, tuple[int, set[int]]] = {}
 
-    def close() -> None:
+    def end_block() -> None:
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append((text, ARTICLE if inside else OTHER))
-            if inside and len(filled) < len(ARTICLE_TAGS):
-                filled.update(name for name, _, holds, _ in opened if holds)
+            blocks.append((text, ARTICLE if holding else OTHER))
+            if holding and len(filled) < len(ARTICLE_TAGS):
+                filled.update(holding)
         pieces.clear()
 
-    last = 0
-    for found in MARKUP.finditer(page):
-        if not hidden:
-            pieces.append(page[last:found.start()])
-        last = found.end()
-        tag = (found[3] or "").lower()
-        if not tag or tag in INLINE_TAGS and not hidden and not NAMES.search(found[4]):
+    def end_element() -> str:
+        name, hides = opened.pop()
+        names[name] -= 1
+        if hides:
+            hiding.pop()
+        if name in ARTICLE_TAGS:
+            holding.pop()
+        return name
+
+    for text, place, is_end, tag, attributes in read_markup(page):
+        if not hiding:
+            pieces.append(text)
+        if not tag or tag in RAW_ENDS or tag in INLINE_TAGS and not hiding and not NAMES.search(attributes):
             if tag == "br":
                 pieces.append(" ")
             continue
-        if found[2]:
-            names = [name for name, _, _, _ in opened]
-            if tag not in names:
-                continue
-            if tag not in INLINE_TAGS:
-                close()
-            while True:
-                name, hides, holds, _ = opened.pop()
-                hidden, inside = hidden - hides, inside - holds
-                if name == tag:
-                    break
+        if is_end:
+            if names[tag]:
+                if tag not in INLINE_TAGS:
+                    end_block()
+                while end_element() != tag:
+                    pass
             continue
         if opened and tag not in INLINE_TAGS and (opened[-1][0] == "p" or opened[-1][0] == tag in UNCLOSED_TAGS):
-            close()
-            _, hides, holds, _ = opened.pop()
-            hidden, inside = hidden - hides, inside - holds
-        hides = found.start() not in shown and (
-            tag in FURNITURE_TAGS or tag == "header" and not inside
-            or tag not in ARTICLE_TAGS | {"body", "html"} and names_furniture(found[4]))
-        if hidden and tag in ARTICLE_TAGS:
-            around.setdefault(tag, []).append({place for _, hiding, _, place in opened if hiding})
+            end_block()
+            end_element()
+        hides = place not in shown and (
+            tag in FURNITURE_TAGS or tag == "header" and not holding
+            or tag not in ARTICLE_TAGS | {"body", "html"} and names_furniture(attributes))
+        if hiding and tag in ARTICLE_TAGS:
+            least, places = around.get(tag, (len(hiding) + 1, set()))
+            if len(hiding) < least:
+                around[tag] = len(hiding), set(hiding)
+            elif len(hiding) == least:
+                places.update(itertools.takewhile(lambda outer: outer not in places, reversed(hiding)))
         if tag not in INLINE_TAGS or hides:
-            close()
-        if tag not in VOID_TAGS and not found[4].rstrip().endswith("/"):
-            opened.append((tag, hides, tag in ARTICLE_TAGS, found.start()))
-            hidden, inside = hidden + hides, inside + (tag in ARTICLE_TAGS)
-    if not hidden:
-        pieces.append(page[last:])
-    close()
+            end_block()
+        if tag not in VOID_TAGS and not attributes.rstrip().endswith("/"):
+            opened.append((tag, hides))
+            names[tag] += 1
+            if hides:
+                hiding.append(place)
+            if tag in ARTICLE_TAGS:
+                holding.append(tag)
+    end_block()
     return blocks, filled, around
 
 
+def split_article(blocks: list[tuple[str, int]]) -> tuple[str | None, list[str]]:
+    """The text of a page's marked articles, if they are its main text, and all other blocks."""
+    marked = [text for text, kind in blocks if kind == ARTICLE]
+    if marked and sum(map(len, marked)) >= LEAST_MARKED * sum(len(text) for text, _ in blocks):
+        return "\n\n".join(marked), [text for text, kind in blocks if kind == OTHER]
+    return None, [text for text, _ in blocks]
+
+
 def _read_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of each page that marks its article, and the blocks outside articles of every page."""
     for batch in batches:
         for rows in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
-            pages = [page_blocks(page or "") for page in rows.column("html").to_pylist()]
-            articles = [[t for t, kind in blocks if kind == ARTICLE] for blocks in pages]
+            pages = [split_article(page_blocks(page or "")) for page in rows.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("page_id"), rows.column("url"),
-                 pa.array(["\n\n".join(texts) if texts else None for texts in articles], pa.string()),
-                 pa.array([[t for t, kind in blocks if kind == OTHER] for blocks in pages], pa.list_(pa.string()))],
-                ["page_id", "url", "text", "blocks"])
+                [rows.column("page_id"), rows.column("url"), pa.array([text for text, _ in pages], pa.string()),
+                 pa.array([blocks for _, blocks in pages], pa.list_(pa.string()))], ["page_id", "url", "text", "blocks"])
 
 
 def block_runs(blocks: list[str], host: int) -> tuple[Words, np.ndarray]:

@@ -7,6 +7,7 @@ product over its words. Piece probabilities are learned by expectation maximisat
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Iterable, Iterator
 
@@ -22,8 +23,8 @@ from gaugeflow.llm.training import bounded_sample, fold
 VOCABULARY = "piece_bpe_32k.model"
 MOST_TRAINING_ROWS = 3000
 ROUNDS = 3
-#: Longer runs of letters are cut; pieces are at most half as long.
-LONGEST_WORD, LONGEST_PIECE = 32, 12
+#: Bytes after which a run of letters goes on as another word: in a scored text, and in training, which few words reach.
+LONGEST_WORD, LONGEST_TRAINING_WORD = 1024, 48
 #: Probability of a byte that no piece covers.
 RARE_BYTE = 1e-7
 LETTER_BYTES = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
@@ -35,7 +36,7 @@ def read_pieces(path: str) -> list[str]:
     from sentencepiece import SentencePieceProcessor
     model = SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).replace("▁", "").lower() for i in range(model.vocab_size())}
-    return sorted(p for p in pieces if p.isalpha() and len(p.encode()) <= LONGEST_PIECE)
+    return sorted(p for p in pieces if p.isalpha())
 
 
 class PieceModel:
@@ -45,6 +46,7 @@ class PieceModel:
         data, at = text_bytes(pa.array(pieces, pa.string()))
         hashes = span_hasher(data)(at[:-1], at[1:])
         self.languages = languages
+        self.longest = max(1, *np.diff(at)) if pieces else 1
         self.keys = np.sort(hashes)
         self.seen = np.zeros(1 << 20, bool)
         self.seen[self.keys >> np.uint64(44)] = True
@@ -57,7 +59,7 @@ class PieceModel:
         spans, sizes = span_hasher(data), ends - starts
         for end in range(1, int(sizes[0]) + 1 if len(sizes) else 0):
             n = int(np.searchsorted(-sizes, -end, "right"))
-            for size in range(1, min(end, LONGEST_PIECE) + 1):
+            for size in range(1, min(end, self.longest) + 1):
                 last = starts[:n] + end
                 keys = spans(last - size, last)
                 piece = np.full(n, len(self.keys))
@@ -71,36 +73,59 @@ class PieceModel:
                 if len(some):
                     yield end, size, some, piece[some]
 
-    def forward(self, n: int, steps: Iterable[tuple]) -> np.ndarray:
+    def forward(self, longest: int, n: int, steps: Iterable[tuple]) -> np.ndarray:
         """Probability of each beginning of each word: [end, word, language]."""
-        reach = np.zeros((LONGEST_WORD + 1, n, len(self.languages)))
+        reach = np.zeros((longest + 1, n, len(self.languages)))
         reach[0] = 1
         for end, size, words, piece in steps:
             reach[end, words] += reach[end - size, words] * self.chance[piece]
         return reach
 
+    def sum_cuts(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Log probability of words of falling length, over all ways to cut them.
+
+        Only the beginnings that a piece can still follow are kept, and they are
+        scaled up as they get less likely, so a word may be of any length.
+        """
+        sizes, kept = ends - starts, self.longest + 1
+        reach = np.zeros((kept, len(starts), len(self.languages)))
+        reach[0] = 1
+        scale, total = np.zeros(reach.shape[1:]), np.zeros(reach.shape[1:])
+        for end, steps in itertools.groupby(self.lattice(data, starts, ends), key=lambda step: step[0]):
+            n = int(np.searchsorted(-sizes, -end, "right"))
+            here = reach[end % kept, :n]
+            here[:] = 0
+            for _, size, words, piece in steps:
+                here[words] += reach[(end - size) % kept, words] * self.chance[piece]
+            done = slice(int(np.searchsorted(-sizes, -end)), n)
+            total[done] = np.log(here[done]) + scale[done]
+            if end % 8 == 0:
+                top = reach[:, :n].max(axis=0)
+                reach[:, :n] /= top
+                scale[:n] += np.log(top)
+        return total
+
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log probability of each word in each language."""
         scores = np.zeros((len(starts), len(self.languages)))
         order = np.argsort(starts - ends, kind="stable")
         for part in np.array_split(order, len(order) // 20_000 + 1):
             if len(part):
-                reach = self.forward(len(part), self.lattice(data, starts[part], ends[part]))
-                scores[part] = np.log(reach[(ends - starts)[part], np.arange(len(part))])
+                scores[part] = self.sum_cuts(data, starts[part], ends[part])
         return scores
 
     def learn(self, words: list[str], counts: np.ndarray, rounds: int = ROUNDS) -> None:
         """Fit the piece probabilities to word counts: [word, language]."""
         data, at = text_bytes(pa.array(words, pa.string()))
-        starts, ends, owners = _cut_words(data, at)
+        starts, ends, owners = _cut_words(data, at, LONGEST_TRAINING_WORD)
         counts, parts = counts[owners], []
         order = np.argsort(starts - ends, kind="stable")
-        for part in np.array_split(order, len(order) // 20_000 + 1):
+        for part in np.array_split(order, len(order) // 20_000 + 1) if len(order) else ():
             parts.append((part, (ends - starts)[part], list(self.lattice(data, starts[part], ends[part]))))
         for _ in range(rounds):
             expected = np.full(self.chance.shape, 0.01)
             for part, sizes, steps in parts:
-                reach = self.forward(len(part), steps)
+                reach = self.forward(int(sizes.max()), len(part), steps)
                 rest = np.zeros_like(reach)
                 rest[sizes, np.arange(len(part))] = counts[part] / reach[sizes, np.arange(len(part))]
                 for end, size, own, piece in reversed(steps):
@@ -110,20 +135,23 @@ class PieceModel:
             self.chance[:-2] = expected[:-2] / expected[:-2].sum(axis=0)
 
 
-def _cut_words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends and text of all runs of letters, long ones cut."""
+def _cut_words(data: np.ndarray, at: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and text of all runs of letters; very long ones are cut between letters."""
     words = hash_words(data, at, LETTER_BYTES)
-    parts = -(-(words.ends - words.starts) // LONGEST_WORD)
+    parts = -(-(words.ends - words.starts) // longest)
     step = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-    starts = np.repeat(words.starts, parts) + step * LONGEST_WORD
-    return starts, np.minimum(starts + LONGEST_WORD, np.repeat(words.ends, parts)), np.repeat(words.owners(), parts)
+    starts = np.repeat(words.starts, parts) + step * longest
+    for _ in range(3):  # A letter has up to three bytes after its first.
+        starts -= (step > 0) & (data[starts] & 0xC0 == 0x80)
+    last = np.append(step[1:] == 0, True)[:len(step)]
+    return starts, np.where(last, np.repeat(words.ends, parts), np.roll(starts, -1)), np.repeat(words.owners(), parts)
 
 
 def _predict(batches: Iterable[pa.RecordBatch], model: PieceModel) -> Iterator[pa.RecordBatch]:
     for rows, _, _ in text_slices(batches, limit=3 << 20):
         text = pc.fill_null(rows.column("text"), "")
         data, at = text_bytes(pc.utf8_lower(text))
-        starts, ends, owners = _cut_words(data, at)
+        starts, ends, owners = _cut_words(data, at, LONGEST_WORD)
         _, first, word = np.unique(span_hasher(data)(starts, ends), return_index=True, return_inverse=True)
         scores = model.word_scores(data, starts[first], ends[first])
         total = np.stack([np.bincount(owners, column[word], rows.num_rows) for column in scores.T], axis=1)

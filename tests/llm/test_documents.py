@@ -157,6 +157,29 @@ def test_short_passages_are_found_with_any_fifth_of_their_words_replaced(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == pairs
 
 
+def test_passages_are_found_in_scripts_without_spaces_and_with_other_quotes(spark):
+    items = ["下列哪一项是光合作用的主要产物请选择正确答案", "“It’s the one” said nobody – that we knew of on any such day…", "ประเทศไทยมีกี่จังหวัดในปัจจุบันนี้"]
+    texts = [f"题目：{items[0]}。", '"It\'s the one" said nobody - that we knew of on any such day...', f"x {items[2]} y", "光合作用的主要产物"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert sorted(r[:2] for r in contamination.find_contamination(df, benchmark).collect()) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_windows_begin_to_match_once_on_every_alignment():
+    draw = np.random.default_rng(9)
+    for words in (1, 2, 5, 50):
+        benchmark, docs = (draw.integers(0, words, n).astype(np.uint64) for n in (90, 200))
+        sides = [(benchmark, np.repeat([0, 1, 2], 30)), (docs, np.repeat([0, 1], 100))]
+        for mask in contamination.MASKS:
+            table = contamination.WindowTable(*sides[0], mask)
+            here, there = table.hits(*sides[1])
+            keys = [{i: tuple(w[i + k] for k in mask) for i in range(len(w) - mask[-1]) if owner[i] == owner[i + mask[-1]]}
+                    for w, owner in sides]
+            every = {(i, j) for j, b in keys[0].items() for i, d in keys[1].items() if b == d}
+            began = {(i, j) for i, j in every if (i - 1, j - 1) not in every or i % 100 == 0 or j % 30 == 0}
+            assert sorted(zip(here.tolist(), there.tolist())) == sorted(began)
+
+
 def test_longest_stretch_equals_brute_force():
     draw = np.random.default_rng(3)
     for _ in range(300):
