@@ -89,14 +89,16 @@ def schedule(spark: SparkSession, targets: Sequence[float], block: int) -> DataF
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3),
-                  repeats: int = MAX_REPEATS) -> tuple[DataFrame, DataFrame]:
+                  repeats: int = MAX_REPEATS, block: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of ``docs`` (doc_id, source, text) in which sources share all words by weight.
 
     Sources in code point order, null last, get the weights in turn. Returns two
     tables. The first has one row per document row: ``doc_id``, ``size`` in words,
     ``source_size`` and ``target`` of its source. The second is the mix: ``slot``,
     ``doc_id``, ``repeat`` (0 for the first reading), ``start`` and ``words``, the
-    stretch of the document that the slot takes. Texts that are null or have no
+    stretch of the document that the slot takes. A slot takes ``block`` words; by default
+    the mix has about LEAST_SLOTS slots, of LARGEST_BLOCK words at most, so that small
+    corpora mix as evenly as large ones. Texts that are null or have no
     word are in the first table only. Reruns agree. One row per source goes through the driver,
     as its weight does.
     """
@@ -107,7 +109,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3),
         F.sum("size").alias("n")).collect()), key=lambda s: (s[0] is None, s[0] or ""))
     sizes = [n for _, n in sources]
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(sources))], repeats)
-    block = max(1, min(LARGEST_BLOCK, sum(sizes) // LEAST_SLOTS))
+    block = block or max(1, min(LARGEST_BLOCK, sum(sizes) // LEAST_SLOTS))
     facts = spark.createDataFrame(
         [(s, i, n, t) for i, ((s, n), t) in enumerate(zip(sources, targets))],
         "name string, source_no int, source_size long, target double")
@@ -155,6 +157,6 @@ def repeat_documents(docs: DataFrame) -> DataFrame:
               .groupBy(F.col("doc_id").alias("mixed_id"))
               .agg(F.floor(F.sum("taken") / F.sum("size") + 0.5).cast("int").alias("copies"))
               .where("copies > 0"))
-    kept = docs.join(copies, docs["doc_id"] == copies["mixed_id"])
-    return (kept.withColumn("copy_no", F.explode(F.sequence(F.lit(1), copies["copies"])))
-            .select(*[docs[f"`{c}`"] for c in docs.columns]))
+    row = F.struct(*[docs[f"`{c}`"] for c in docs.columns])
+    return (docs.join(copies, docs["doc_id"] == copies["mixed_id"])
+            .select(F.explode(F.array_repeat(row, copies["copies"])).alias("row")).select("row.*"))
