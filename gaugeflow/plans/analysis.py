@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.operators import columns, discharge, inundation_model, quality, stations, weir
+from gaugeflow.operators import columns, discharge, inundation_model, quality, response, spikes, stations, weir
 from gaugeflow.operators import flood_frequency as frequency
 from gaugeflow.operators.inundation import INUNDATION_COLUMNS, inundation_counter, join_flow_stage
 from gaugeflow.plans.common import flow_rows, prepare, stage_readings, write_and_reload
@@ -65,6 +65,20 @@ def inundation_probability_model(spark: SparkSession, data_dir: str, gauge: str
     return inundation_model.inundation_probability(days, fits)
 
 
+def inundation_station_response(spark: SparkSession, data_dir: str, station_codes: Sequence[str] = ("11999017",),
+                                days_around: int = 14) -> DataFrame:
+    """Water temperature, discharge and stage at chosen stations before, during and after each inundation."""
+    # Written, since episodes and inundated days both come from it.
+    daily = write_and_reload(spark, daily_inundation(spark, data_dir), "inundation_days")
+    return response.station_response(daily, tables.uv_readings(spark, data_dir), station_codes, days_around)
+
+
+def stage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single stage readings to be checked before they distort means and peaks."""
+    prepare(spark)
+    return spikes.stage_spikes(tables.uv_readings(spark, data_dir))
+
+
 def table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minimum, quartiles, mean, maximum and missing values of four weir tables' number and date columns."""
     prepare(spark)

@@ -102,11 +102,11 @@ def test_labelled_readings_files_are_in_time_order(spark, tmp_path):
     rows = []
     for i in range(300):
         ts = base + datetime.timedelta(minutes=15 * ((i * 37) % 300))
-        site = "11455350" if i % 3 else "11455420"
+        site = "11999101" if i % 3 else "11999102"
         rows.append((site, "HYDS", ts, "UTC", 14.0, "A", float(i), "P", None, None, 1.0, "A"))
     df = spark.createDataFrame(rows, SCHEMAS["uv_readings"]).repartition(5)
     out = write_clean_readings_gzip(clean_station_readings(df), str(tmp_path / "clean"))
-    for site in ("11455350", "11455420"):
+    for site in ("11999101", "11999102"):
         for lines in _csv_lines(f"{out}/station={site}/*.csv.gz", gzip.open):
             times = [line.split(",")[2] for line in lines]
             assert times == sorted(times)

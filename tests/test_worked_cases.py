@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import datetime
 
-from gaugeflow.operators import annual, events
+from gaugeflow.operators import annual, events, quality, stations
 from gaugeflow.operators.inundation import INUNDATION_COLUMNS, inundation_counter, join_flow_stage
 from gaugeflow.operators.quality import column_profile
-from gaugeflow.operators.resample import resample
+from gaugeflow.operators.resample import resample, station_rollups
 from gaugeflow.sources.tables import SCHEMAS
 
 D = datetime.date
@@ -103,3 +103,67 @@ def test_profile_quartiles_interpolate(spark):
                                "site_no STRING, flow DOUBLE")
     r = column_profile(df, columns=("flow",)).first()
     assert (r.min, r.q1, r.median, r.q3, r.max, r.mean) == (1.0, 1.75, 2.5, 4.75, 10.0, 4.0)
+
+
+def rows_of(df, *order):
+    return [tuple(r) for r in df.orderBy(*order).collect()]
+
+
+def test_annual_tables_of_the_worked_weir(spark):
+    stage, daily = _weir_tables(spark)
+    # Exactly 33.5 on 27 September does not count as above the crest.
+    assert rows_of(annual.overtopping_summary(daily), "wy") == [
+        ("W1", 2000, 1, D(2000, 9, 28), D(2000, 9, 28)), ("W1", 2001, 3, D(2000, 10, 1), D(2000, 10, 4))]
+    # It does count as reaching it.
+    assert rows_of(events.overtopping_timing(stage), "wy") == [
+        ("W1", 2000, D(2000, 9, 27), D(2000, 9, 28), 363, 364, 2), ("W1", 2001, D(2000, 10, 1), D(2000, 10, 4), 1, 4, 3)]
+    assert rows_of(annual.annual_max_duration(daily), "wy") == [("W1", 2000, 4), ("W1", 2001, 5), ("W1", 2002, 0)]
+    assert rows_of(annual.annual_peak_ties(daily).select("wy", "day", "flow", "n_tied"), "day") == [
+        (2000, D(2000, 9, 28), 6000.0, 2), (2000, D(2000, 9, 29), 6000.0, 2),
+        (2001, D(2000, 10, 6), 9500.0, 1), (2002, D(2001, 10, 1), 100.0, 1)]
+    internal = daily.withColumn("stage_is_filled", daily["day"] == D(2000, 9, 30))
+    assert rows_of(annual.record_extent(internal), "site_no") == [("W1", D(2000, 9, 26), D(2001, 10, 1), 11, 5, 1)]
+
+
+def test_modelling_table_takes_every_differing_gauge_value(spark):
+    _, daily = _weir_tables(spark)
+    gauge = lambda day, value, site="11999501", stat="00003": (site, "WRES", "00060", stat, day, value, "A")
+    values = spark.createDataFrame(
+        [gauge(D(2000, 9, 30), 7.0)] * 2 + [gauge(D(2000, 10, 1), 8.0), gauge(D(2000, 10, 1), 9.0),
+         gauge(D(2000, 10, 2), 1.0, site="11999502"), gauge(D(2000, 10, 4), 1.0, stat="00001")], SCHEMAS["daily_values"])
+    got = stations.model_table(daily, values).select("day", "inund_days", "gauge_site_no", "gauge_wy", "gauge_flow")
+    assert rows_of(got.where("day BETWEEN '2000-09-30' AND '2000-10-04'"), "day", "gauge_flow") == [
+        (D(2000, 9, 30), 4, "11999501", 2000, 7.0), (D(2000, 10, 1), 5, "11999501", 2001, 8.0),
+        (D(2000, 10, 1), 5, "11999501", 2001, 9.0), (D(2000, 10, 2), 2, "11999501", 2001, None),
+        (D(2000, 10, 4), 3, "11999501", 2001, None)]
+    codes = spark.createDataFrame([("00060", "discharge", "ft3/s", "Flow")], SCHEMAS["parameter_codes"])
+    picked = stations.select_daily_values(values, codes, ["11999501"]).select("obs_date", "water_year", "label", "value")
+    assert rows_of(picked, "obs_date", "value") == [
+        (D(2000, 9, 30), 2000, "Flow", 7.0), (D(2000, 10, 1), 2001, "Flow", 8.0), (D(2000, 10, 1), 2001, "Flow", 9.0)]
+
+
+def test_rollups_and_catalogue_of_a_worked_station(spark):
+    T = datetime.datetime
+    reading = lambda t, temp, q: ("S1", "HYDS", t.replace(tzinfo=UTC), "UTC", temp, "A", q, "A", None, None, None, None)
+    rows = [reading(T(2000, 1, 31, 22, 0), 4.0, 10.0), reading(T(2000, 1, 31, 22, 45), 6.0, None),
+            reading(T(2000, 1, 31, 23, 59), 11.0, 40.0), reading(T(2000, 2, 1, 0, 0), 1.0, -8.0)]
+    df = spark.createDataFrame(rows, SCHEMAS["uv_readings"])
+    got = station_rollups(df).select("grain", "bucket_start", "n_readings", "mean_temp", "mean_discharge", "mean_stage")
+    assert rows_of(got, "grain", "bucket_start") == [
+        ("day", T(2000, 1, 31), 3, 7.0, None, None), ("day", T(2000, 2, 1), 1, 1.0, -8.0, None),
+        ("hour", T(2000, 1, 31, 22), 2, 5.0, None, None), ("hour", T(2000, 1, 31, 23), 1, 11.0, 40.0, None),
+        ("hour", T(2000, 2, 1, 0), 1, 1.0, -8.0, None),
+        ("month", T(2000, 1, 1), 3, 7.0, None, None), ("month", T(2000, 2, 1), 1, 1.0, -8.0, None)]
+    assert rows_of(resample(df, "day").select("day", "mean_temp"), "day") == [(D(2000, 1, 31), 7.0), (D(2000, 2, 1), 1.0)]
+    assert rows_of(stations.series_catalog(df), "parameter_cd") == [
+        ("S1", "00010", D(2000, 1, 31), D(2000, 2, 1), 4), ("S1", "00060", D(2000, 1, 31), D(2000, 2, 1), 3)]
+
+
+def test_quality_reports_of_worked_lines(spark):
+    lines = spark.createDataFrame(
+        [("W1", "1/1/2000 1:00:00", 3.0, 1, None), ("W1", "1/1/2000 2:00:00", None, 1, "ice"), ("W1", "", float("nan"), 151, "ice"),
+         ("W1", "2/30/2000 1:00:00", 2.0, None, None)], SCHEMAS["weir_stage"])
+    assert rows_of(quality.quality_code_counts(lines), "qual") == [("W1", 1, 2, 1), ("W1", 151, 1, 1)]
+    assert rows_of(quality.missing_stage_count(lines), "site_no") == [("W1", 4, 2, 2)]
+    assert rows_of(quality.distinct_quality_codes(lines), "column_name", "value") == [
+        ("W1", "qual", None), ("W1", "qual", "1"), ("W1", "qual", "151"), ("W1", "remark", None), ("W1", "remark", "ice")]
