@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.operators import columns, discharge, inundation_model, quality, response, spikes, stations, weir
+from gaugeflow.operators import columns, discharge, inundation_model, quality, rating, response, spikes, stations, weir
 from gaugeflow.operators import flood_frequency as frequency
 from gaugeflow.operators.inundation import INUNDATION_COLUMNS, inundation_counter, join_flow_stage
 from gaugeflow.plans.common import flow_rows, prepare, stage_readings, write_and_reload
@@ -73,6 +73,19 @@ def inundation_station_response(spark: SparkSession, data_dir: str, station_code
     return response.station_response(daily, tables.uv_readings(spark, data_dir), station_codes, days_around)
 
 
+def discharge_from_stage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write all readings' stage and discharge, missing discharge estimated from stage, and return them as written.
+
+    Each station's rating is written to ``<out_dir>/ratings``.
+    """
+    prepare(spark)
+    out = out_dir or new_run_dir(spark, "discharge_from_stage")
+    readings = tables.uv_readings(spark, data_dir)
+    ratings = write_and_reload(spark, rating.station_ratings(readings, tables.sites(spark, data_dir)), "ratings",
+                               f"{out}/ratings")
+    return write_and_reload(spark, rating.fill_discharge(readings, ratings), "readings", f"{out}/readings")
+
+
 def stage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single stage readings to be checked before they distort means and peaks."""
     prepare(spark)

@@ -9,7 +9,7 @@ import random
 import numpy as np
 import pytest
 
-from gaugeflow.operators import columns, discharge, inundation_model, quality, weir
+from gaugeflow.operators import columns, discharge, inundation_model, quality, rating, spikes, weir
 from gaugeflow.operators.flood_frequency import flood_frequency, frequency_factor, gamma_cdf, gamma_quantile
 from gaugeflow.sources.tables import SCHEMAS
 
@@ -180,3 +180,51 @@ def test_columns_by_position_and_run(spark):
                   ([1], "a", "b", ["B"]), ([1], "a", "b", ["x", "x"]), ([1], "a", "b", ["x", "y", "z"])):
         with pytest.raises(ValueError):
             trim(*wrong)
+
+
+def test_rating_is_the_closest_rising_fit():
+    draw = np.random.default_rng(15)
+    for n in (1, 2, 7, 40):
+        means, weights = draw.normal(size=n).round(1), draw.integers(1, 5, n).astype(float)
+        mean = lambda i, j: np.average(means[i:j + 1], weights=weights[i:j + 1])
+        # Each value is the largest over all starts of the smallest mean over all ends.
+        want = [max(min(mean(i, j) for j in range(k, n)) for i in range(k + 1)) for k in range(n)]
+        assert rating.rising_fit(means, weights) == pytest.approx(want)
+
+
+def test_missing_discharge_comes_from_stage(spark):
+    t = datetime.datetime(2011, 1, 1, tzinfo=UTC)
+    rows = [("S1", 1.0, 10.0), ("S1", 2.0, 30.0), ("S1", 3.0, 20.0), ("S1", 3.0, 22.0), ("S1", 5.0, 100.0), ("S1", 2.0, None),
+            ("S1", 4.0, None), ("S1", 4.0, None), ("S1", 0.5, None), ("S1", 5.5, float("nan")), ("S1", None, None), ("S1", None, 7.0),
+            ("tide", 1.0, 5.0), ("tide", 1.0, None), ("new", 1.0, 5.0), ("new", 1.0, None), ("none", 1.0, None)]
+    df = spark.createDataFrame([(site, "HYDS", t, "UTC", None, None, q, "A", stage, "A", None, None)
+                                for site, stage, q in rows], SCHEMAS["uv_readings"])
+    sites = spark.createDataFrame([(s, "HYDS", s, kind, 0.0, 0.0, "PST", None) for s, kind in (("S1", "ST"), ("tide", "ST-TS"))],
+                                  SCHEMAS["sites"])
+    filled = rating.fill_discharge(df, rating.station_ratings(df, sites))
+    got = sorted(((r.site_no, r.stage, r.discharge) for r in filled.where("estimated").collect()))
+    # Stages 2 and 3 are pooled: (30 + 20 + 22) / 3 = 24, and half way to 100 lies 62.
+    assert got == [("S1", 2.0, 24.0), ("S1", 4.0, 62.0), ("S1", 4.0, 62.0), ("new", 1.0, 5.0)]
+    rest = [(r.site_no, r.stage, r.discharge) for r in filled.where("NOT estimated").collect()]
+    assert len(rest) == len(rows) - 4 and sum(q is None for _, _, q in rest) == 5
+
+
+def test_spikes_are_found_across_stretches(spark):
+    draw = random.Random(16)
+    t0, rows = datetime.datetime(2011, 1, 1, tzinfo=UTC), []
+    for site, seconds in (("slow", 900), ("fast", 97)):
+        for i in range(250):
+            stage = round(20 + draw.gauss(0, 0.02) + (draw.choice([3, -1, 0.2]) if draw.random() < 0.05 else 0), 2)
+            rows += [(site, t0 + datetime.timedelta(hours=22, seconds=i * seconds), stage)] * draw.choice([1, 1, 2])
+    df = spark.createDataFrame([(s, "HYDS", t, "UTC", None, None, None, None, v, "A", None, None) for s, t, v in rows],
+                               SCHEMAS["uv_readings"])
+    want = set()
+    for site, t, v in set(rows):
+        near = [o[2] for o in set(rows) if o[0] == site and abs(o[1] - t) <= 2 * HOUR]
+        median = float(np.median(near))
+        spread = float(np.median(np.abs(np.array(near) - median)))
+        if len(near) >= 5 and abs(v - median) > max(3 * 1.4826 * spread, 0.1):
+            want.add((site, t, v, round(median, 6), round(spread, 6), len(near)))
+    got = {(r.site_no, r.date_time.astimezone(UTC), r.stage, round(r.local_median, 6), round(r.spread, 6), r.n_neighbours)
+           for r in spikes.stage_spikes(df).collect()}
+    assert got == want and {site for site, *_ in want} == {"slow", "fast"}
