@@ -113,11 +113,15 @@ def test_hourly_means_drop_readings_beyond_the_lateness_bound(spark, tmp_path):
     # Hours 10 and 11 close in this batch and are emitted.
     land(landing, "uv_readings", 3, [reading("S1", h + 240 * minutes, 50.0)])
     # Too late: hour 10 has already been emitted, so the reading is dropped.
-    land(landing, "uv_readings", 4, [reading("S1", h + 30 * minutes, 99.0)])
+    # Another station delivers its older record only now, and loses nothing.
+    year = datetime.timedelta(days=365)
+    land(landing, "uv_readings", 4, [reading("S1", h + 30 * minutes, 99.0),
+                                     reading("S2", h - year, 1.0), reading("S2", h - year + 59 * minutes, None, 4.0),
+                                     reading("S2", h - year + 180 * minutes, 2.0)])
     got = stream_hourly_means_watermark(spark, str(landing), str(tmp_path / "out"),
                                         max_files_per_trigger=1)
-    rows = {r.hour_start.hour: (r.n_readings, r.mean_temp) for r in got.collect()}
-    assert rows == {10: (1, 10.0), 11: (2, 30.0)}
+    rows = {(r.site_no, r.hour_start.hour): (r.n_readings, r.mean_temp) for r in got.collect()}
+    assert rows == {("S1", 10): (1, 10.0), ("S1", 11): (2, 30.0), ("S2", 10): (2, None)}
 
 
 def test_inundation_update_recomputes_days_after_a_late_row(spark, tmp_path):
