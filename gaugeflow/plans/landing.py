@@ -73,12 +73,17 @@ def _preference() -> list[Column]:
     return [approved.desc(), F.struct(*tables.SCHEMAS["uv_readings"].fieldNames()).desc()]
 
 
-def number_versions(readings: DataFrame) -> DataFrame:
-    """Add ``is_first``: true on one version of each station instant, the least preferred."""
+def split_versions(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One version of each station instant, the least preferred, and all others.
+
+    The numbered versions are written once, so that neither part ranks all readings again.
+    """
     w = Window.partitionBy("site_no", "date_time").orderBy(*_preference())
     ranked = (readings.withColumn("_rank", F.row_number().over(w))
-              .withColumn("_n", F.count("*").over(Window.partitionBy("site_no", "date_time"))))
-    return ranked.withColumn("is_first", F.col("_rank") == F.col("_n")).drop("_rank", "_n")
+              .withColumn("_n", F.count("*").over(Window.partitionBy("site_no", "date_time")))
+              .withColumn("_first", F.col("_rank") == F.col("_n")).drop("_rank", "_n"))
+    versions = write_and_reload(readings.sparkSession, ranked, "reading_versions", partition_by=["_first"])
+    return versions.where("_first").drop("_first"), versions.where("NOT _first").drop("_first")
 
 
 def merge_readings(landed: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -122,9 +127,7 @@ def upsert_uv_revisions(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     prepare(spark)
     out = out_dir or new_run_dir(spark, "upsert_uv_revisions")
-    # Written once: landing and merge each read their part, and neither ranks all readings again.
-    versions = write_and_reload(spark, number_versions(tables.uv_readings(spark, data_dir)), "reading_versions",
-                                partition_by=["is_first"])
-    table, _ = land_readings(versions.where("is_first").drop("is_first"), out)
-    upsert_readings(spark, table, versions.where("NOT is_first").drop("is_first"))
+    first, revisions = split_versions(tables.uv_readings(spark, data_dir))
+    table, _ = land_readings(first, out)
+    upsert_readings(spark, table, revisions)
     return read_landed(spark, table)

@@ -8,7 +8,7 @@ weights AS (
     SELECT a.i + b.i + c.i - 35 AS away, count(*) AS weight
     FROM range(24) a(i), range(24) b(i), range(25) c(i) GROUP BY ALL
 )
-SELECT t.site_no, t.hour_start, sum(h.q * w.weight) / 14400 AS filtered_discharge
-FROM hourly t CROSS JOIN weights w
-JOIN hourly h ON h.site_no = t.site_no AND h.hour_start = t.hour_start + to_hours(w.away)
+-- Each hour counts in the 71 hours around it.
+SELECT h.site_no, h.hour_start - to_hours(w.away) AS hour_start, sum(h.q * w.weight) / 14400 AS filtered_discharge
+FROM hourly h CROSS JOIN weights w
 GROUP BY ALL HAVING count(*) = 71
