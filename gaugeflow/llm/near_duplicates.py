@@ -23,6 +23,8 @@ from gaugeflow.plans.common import write_and_reload
 
 WIDTH = 5
 THRESHOLD = 0.8
+#: Share of the pairs at the threshold that meet in some run, if runs were independent. They share the
+#: minhash values of a set, which makes it 0.9988; pairs above the threshold meet more often.
 RECALL = 0.9999
 N_HASHES = 64
 FIRST_DEPTH, LAST_DEPTH = 2, 4
