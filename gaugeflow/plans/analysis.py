@@ -11,10 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeflow.operators import columns, discharge, inundation_model, quality, rating, response, spikes, stations, weir
+from gaugeflow.operators import (columns, datum, discharge, inundation_model, quality, rating, record_extension, response,
+                                 spikes, stations, weir)
 from gaugeflow.operators import flood_frequency as frequency
 from gaugeflow.operators.inundation import INUNDATION_COLUMNS, inundation_counter, join_flow_stage
-from gaugeflow.plans.common import flow_rows, prepare, stage_readings, write_and_reload
+from gaugeflow.plans.common import flow_rows, prepare, stage_readings, write_and_reload, write_parquet
 from gaugeflow.plans.inundation import daily_inundation
 from gaugeflow.session import new_run_dir
 from gaugeflow.sources import tables
@@ -51,6 +52,38 @@ def daily_flow_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return discharge.daily_flow_statistics(tables.daily_values(spark, data_dir))
 
 
+def extended_gauge_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        least_days: int = record_extension.LEAST_DAYS,
+                        least_correlation: float = record_extension.LEAST_CORRELATION) -> DataFrame:
+    """Write every gauge's daily discharge with missing days estimated from another gauge, and return it as written.
+
+    The record is written to ``<out_dir>/record``, the gauges that it borrows from to ``<out_dir>/donors``.
+    """
+    prepare(spark)
+    out = out_dir or new_run_dir(spark, "extended_gauge_flow")
+    # Both written, since the record and the donors come from them.
+    flows = write_and_reload(spark, discharge.largest_daily_flow(tables.daily_values(spark, data_dir)), "flows",
+                             f"{out}/flows")
+    estimates = write_and_reload(spark, record_extension.estimate_missing_flow(flows, least_days, least_correlation),
+                                 "estimates", f"{out}/estimates")
+    write_parquet(record_extension.donors_used(estimates), f"{out}/donors")
+    return write_and_reload(spark, record_extension.complete_record(flows, estimates), "record", f"{out}/record")
+
+
+def level_stage_records(spark: SparkSession, readings: DataFrame, out_dir: str | None = None,
+                        period_cost: float = datum.PERIOD_COST) -> DataFrame:
+    """Write each station's daily stage on the level of its last period, and return it as written.
+
+    The daily table is written to ``<out_dir>/stage``, the day and size of each jump to ``<out_dir>/jumps``.
+    """
+    prepare(spark)
+    out = out_dir or new_run_dir(spark, "level_stage_records")
+    levelled = write_and_reload(spark, datum.one_datum(datum.daily_mean_stage(readings), period_cost), "stage",
+                                f"{out}/stage")
+    write_parquet(datum.datum_jumps(levelled), f"{out}/jumps")
+    return levelled
+
+
 def inundation_probability_model(spark: SparkSession, data_dir: str, gauge: str = "11999501",
                                  out_dir: str | None = None) -> DataFrame:
     """Each weir day's probability of inundation by a model that has not seen its water year.
