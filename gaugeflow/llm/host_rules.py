@@ -134,7 +134,8 @@ def judge_documents(docs: DataFrame, host: str = "source",
     for name, rule in rules.items():
         judged = judged.withColumn(name, rule)
     judged = write_and_reload(docs.sparkSession, judged, "document-rules")
-    verdicts = host_verdicts(judged, most_failures)
+    # Written, so that Spark plans the join from its size: few hosts are broadcast, and no document moves to its host.
+    verdicts = write_and_reload(docs.sparkSession, host_verdicts(judged, most_failures), "host-verdicts")
     return (judged.join(verdicts, "host", "left")
             .withColumn("kept", ~F.col("failed") & ~F.coalesce("host_rejected", F.lit(False))))
 
