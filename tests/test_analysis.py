@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -228,3 +229,16 @@ def test_spikes_are_found_across_stretches(spark):
     got = {(r.site_no, r.date_time.astimezone(UTC), r.stage, round(r.local_median, 6), round(r.spread, 6), r.n_neighbours)
            for r in spikes.stage_spikes(df).collect()}
     assert got == want and {site for site, *_ in want} == {"slow", "fast"}
+
+
+def test_spikes_among_a_reading_every_second(spark):
+    t0 = datetime.datetime(2011, 1, 1, tzinfo=UTC)
+    high = {5: 21.0, 20_000: 23.5, 43_199: float("inf")}
+    rows = [("S1", "HYDS", t0 + datetime.timedelta(seconds=i), "UTC", None, None, None, None, high.get(i, 20 + i % 3 / 100), "A", None, None)
+            for i in range(43_200)]
+    df = spark.createDataFrame(rows, SCHEMAS["uv_readings"])
+    begun = time.monotonic()
+    got = {(r.date_time.astimezone(UTC) - t0).total_seconds(): (r.stage, r.local_median, r.n_neighbours) for r in spikes.stage_spikes(df).collect()}
+    # Thousands of neighbours may not cost each reading much more than a dozen do.
+    assert time.monotonic() - begun < 60
+    assert got == {5: (21.0, 20.01, 7206), 20_000: (23.5, 20.01, 14_401), 43_199: (float("inf"), 20.01, 7201)}
