@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pandas.api.indexers import BaseIndexer
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.timeparse import nan_to_null
@@ -16,38 +14,16 @@ HOUR_US = 3_600_000_000
 STRETCH_HOURS = 32 * 24
 # Makes the median deviation of normally distributed values equal their standard deviation.
 NORMAL_SCALE = 1.4826
-# Neighbours whose deviations are sorted at once.
-BLOCK = 1_000_000
-
-
-class _Neighbours(BaseIndexer):
-    """Windows given by the positions of their first row and of the row after their last."""
-
-    def get_window_bounds(self, num_values=0, min_periods=None, center=None, closed=None, step=None):
-        return self.start, self.end
 
 
-def _medians(stage: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Median of each row's neighbours, at a cost that hardly depends on their number."""
-    # Windows over ranks instead of stages keep infinite stages.
-    stages, ranks = np.unique(stage, return_inverse=True)
-    around = pd.Series(ranks).rolling(_Neighbours(start=start, end=end), min_periods=1)
-    low, high = (around.quantile(0.5, interpolation=i).to_numpy().astype(int) for i in ("lower", "higher"))
-    return (stages[low] + stages[high]) / 2
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it stands in the result."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _spreads(stage: np.ndarray, median: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Median distance of each row's neighbours from its ``median``."""
-    spread, n = np.empty(len(median)), end - start
-    size = max(1, BLOCK // n.max(initial=1))
-    for i in range(0, len(median), size):
-        rows, nth = slice(i, i + size), np.arange(n[i:i + size].max())
-        at = np.minimum(start[rows, None] + nth, len(stage) - 1)
-        away = np.where(nth < n[rows, None], np.abs(stage[at] - median[rows, None]), np.inf)
-        away.sort(axis=1)
-        row, count = np.arange(len(away)), n[rows]
-        spread[rows] = (away[row, (count - 1) // 2] + away[row, count // 2]) / 2
-    return spread
+def _median(ordered: Column) -> Column:
+    n = F.size(ordered)
+    return (F.get(ordered, F.floor((n - 1) / 2).cast("int")) + F.get(ordered, F.floor(n / 2).cast("int"))) / 2
 
 
 def stage_spikes(readings: DataFrame, hours: float = 2, least_neighbours: int = 5, deviations: float = 3,
@@ -60,28 +36,23 @@ def stage_spikes(readings: DataFrame, hours: float = 2, least_neighbours: int =
     of a stretch take part in both, but are judged in their own only.
     """
     near, stretch = int(hours * HOUR_US), STRETCH_HOURS * HOUR_US
-
-    def judge(rows: pa.Table) -> pa.Table:
-        us, stage = rows["us"].to_numpy(), rows["stage"].to_numpy()
-        order = np.lexsort((stage, us))
-        us, stage = us[order], stage[order]
-        first = np.append(True, (us[1:] != us[:-1]) | (stage[1:] != stage[:-1]))
-        us, stage = us[first], stage[first]
-        start, end = np.searchsorted(us, us - near), np.searchsorted(us, us + near, "right")
-        median = _medians(stage, start, end)
-        # Few readings are far enough from their median to need the spread.
-        far = np.flatnonzero((us // stretch == rows["part"][0].as_py()) & (end - start >= least_neighbours)
-                             & (np.abs(stage - median) > least_difference))
-        spread = _spreads(stage, median[far], start[far], end[far])
-        spike = np.abs(stage[far] - median[far]) > deviations * NORMAL_SCALE * spread
-        far, spread = far[spike], spread[spike]
-        return pa.table({"site_no": pa.repeat(rows["site_no"][0], len(far)), "us": us[far], "stage": stage[far],
-                         "local_median": median[far], "spread": spread, "n_neighbours": (end - start)[far]})
-
     part = lambda us: F.floor(us / stretch)
-    return (readings.select("site_no", F.unix_micros("date_time").alias("us"), nan_to_null("x_00065_00000").alias("stage"))
-            .where("stage IS NOT NULL")
-            .withColumn("part", F.explode(F.sequence(part(F.col("us") - near), part(F.col("us") + near))))
-            .groupBy("site_no", "part")
-            .applyInArrow(judge, "site_no string, us long, stage double, local_median double, spread double, n_neighbours long")
-            .select("site_no", F.timestamp_micros("us").alias("date_time"), "stage", "local_median", "spread", "n_neighbours"))
+    placed = (readings.select("site_no", "date_time", nan_to_null("x_00065_00000").alias("stage"))
+              .where("stage IS NOT NULL").withColumn("_us", F.unix_micros("date_time"))
+              .withColumn("_part", F.explode(F.sequence(part(F.col("_us") - near), part(F.col("_us") + near))))
+              .repartition("site_no", "_part").distinct())
+    around = Window.partitionBy("site_no", "_part").orderBy("_us").rangeBetween(-near, near)
+
+    def judged(median: Column) -> Column:
+        away = F.abs(F.col("stage") - median)
+        distances = F.sort_array(F.transform("_stages", lambda s: F.abs(s - median)))
+        # Few readings are far enough from their median to need the spread.
+        return F.when(away > least_difference, _once(_once(distances, _median), lambda spread: F.when(
+            away > deviations * NORMAL_SCALE * spread, F.struct(median.alias("local_median"), spread.alias("spread")))))
+
+    return (placed.withColumn("_stages", F.collect_list("stage").over(around))
+            .where((F.col("_part") == part(F.col("_us"))) & (F.size("_stages") >= least_neighbours))
+            .withColumn("_spike", F.explode(F.array(_once(_once(F.sort_array("_stages"), _median), judged))))
+            .where("_spike IS NOT NULL")
+            .select("site_no", "date_time", "stage", "_spike.local_median", "_spike.spread",
+                    F.size("_stages").cast("long").alias("n_neighbours")))
